@@ -47,4 +47,11 @@ WITH first_req AS (
          CAST(room_charge + parking_charge + dining_charge AS DECIMAL(18,2)) AS total,
          nights, promo_percent, offer_percent, applied_percent, promo_date, code, nightly_rate, spots, meals
   FROM totals
+), applied AS (
+  SELECT seq, code, guest_id, promo_date, check_in, check_out, booking_code, promo_percent, offer_percent,
+         CASE WHEN offer_percent IS NOT NULL AND (promo_percent IS NULL OR offer_percent > promo_percent) THEN 'offer'
+              WHEN promo_percent IS NOT NULL THEN 'promotion' ELSE 'none' END AS source,
+         CASE WHEN promo_date IS NULL THEN NULL ELSE promo_date BETWEEN check_in AND check_out END AS promo_in_stay,
+         CAST(CAST(nightly_rate AS DECIMAL(18,2)) * nights - room_charge AS DECIMAL(18,2)) AS saving
+  FROM booking_total
 )
