@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from innkeep.session import ensure_checkpoint_dir, store_root
 
 
-def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 200) -> DataFrame:
-    """(node, label) for every node on an edge; label = least node id of its component."""
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 100) -> DataFrame:
+    """(node, label) for every node on an edge; label = least node id of its component.
+
+    Each round takes the least label among a node's neighbours, then jumps to
+    the label of its label, which roughly halves the remaining distance; rounds
+    stop when no label moves.
+    """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark, store_root(spark) + "/_checkpoints")
+    if edges.isEmpty():
+        return spark.createDataFrame([], edges.select(F.col(src).alias("node"), F.col(src).alias("label")).schema)
     both = (
         edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr"))
         .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr")))
@@ -32,12 +39,14 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_i
             both.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("offer")), "nbr")
             .groupBy("node").agg(F.min("offer").alias("offer"))
         )
-        nxt = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        if nxt.where(F.col("label") != F.col("old")).isEmpty():
-            return nxt.select("node", "label")
-        labels = nxt.select("node", "label")
+        jumped = stepped.alias("a").join(
+            stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label")),
+            F.col("a.label") == F.col("via"), "left",
+        ).select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"), "old").checkpoint()
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return jumped.select("node", "label")
+        labels = jumped.select("node", "label")
     raise RuntimeError("component labels did not converge")
