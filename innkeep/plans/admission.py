@@ -94,7 +94,7 @@ def _with_stored(eligible: DataFrame, stored: DataFrame | None, cols: list[str])
     return rows.unionByName(stored.select(*cols).withColumn("stored", F.lit(True)))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint: later stages read it several times,
     and a lost executor then recomputes from this point, not from the raw feed."""
     ensure_checkpoint_dir(df.sparkSession, store_root(df.sparkSession) + "/_checkpoints")
@@ -167,7 +167,7 @@ def booking_requests(t: Tables) -> DataFrame:
 
 def admit_booking_rows(t: Tables, stored: DataFrame | None = None, requests: DataFrame | None = None) -> Verdicts:
     """Judges booking requests; `stored` holds accepted bookings they are judged against."""
-    req = _materialise(booking_requests(t) if requests is None else requests)
+    req = materialise(booking_requests(t) if requests is None else requests)
     cols = ["seq", "code", "hotel_id", "room_no", "check_in", "check_out"]
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk"))
     rows = _with_stored(eligible, stored, cols)
@@ -181,7 +181,7 @@ def admit_booking_rows(t: Tables, stored: DataFrame | None = None, requests: Dat
         rows.select("group", "seq", "stored", "code", "hotel_id", "room_no", "d_in", "d_out"), "group", BookingJudge,
         _partitions(req),
     )
-    folded = _materialise(folded)
+    folded = materialise(folded)
     accepted = req.join(folded.where(F.col("accepted")), "seq", "left_semi").select(*cols)
     if stored is not None:
         accepted = accepted.unionByName(stored.select(*cols))
@@ -244,7 +244,7 @@ def parking_requests(parking: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def admit_parking_rows(parking: DataFrame, stays: DataFrame, stored: DataFrame | None = None) -> Verdicts:
-    req = _materialise(parking_requests(parking, stays))
+    req = materialise(parking_requests(parking, stays))
     cols = ["seq", "code", "hotel_id", "spot", "stay_in", "stay_out"]
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk") & ~F.col("_null_rate"))
     rows = _with_stored(eligible, stored, cols)
@@ -258,7 +258,7 @@ def admit_parking_rows(parking: DataFrame, stays: DataFrame, stored: DataFrame |
         rows.select("group", "seq", "stored", "code", "hotel_id", "spot", "d_in", "d_out"), "group", ParkingJudge,
         _partitions(req),
     )
-    folded = _materialise(folded)
+    folded = materialise(folded)
     accepted = req.join(folded.where(F.col("accepted")), "seq", "left_semi").select(*cols)
     if stored is not None:
         accepted = accepted.unionByName(stored.select(*cols))
@@ -323,7 +323,7 @@ def dining_requests(dining: DataFrame, stays: DataFrame) -> DataFrame:
 
 def admit_dining_rows(dining: DataFrame, stays: DataFrame, stored: DataFrame | None = None,
                       gap: int = TABLE_GAP_S) -> Verdicts:
-    req = _materialise(dining_requests(dining, stays))
+    req = materialise(dining_requests(dining, stays))
     cols = ["seq", "hotel_id", "day", "table_no", "sitting_s"]
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk") & ~F.col("_null_rate"))
     rows = _with_stored(eligible, stored, cols).withColumn("_reach", F.col("sitting_s") + F.lit(gap))
@@ -335,7 +335,7 @@ def admit_dining_rows(dining: DataFrame, stays: DataFrame, stored: DataFrame | N
         rows.select("group", "seq", "stored", "hotel_id", F.unix_date("day").alias("day"), "table_no", "sitting_s"),
         "group", lambda: DiningJudge(gap), _partitions(req),
     )
-    folded = _materialise(folded)
+    folded = materialise(folded)
     accepted = req.join(folded.where(F.col("accepted")), "seq", "left_semi").select(*cols)
     if stored is not None:
         accepted = accepted.unionByName(stored.select(*cols))
@@ -441,7 +441,7 @@ def _day_groups(rows: DataFrame) -> DataFrame:
 
 
 def admit_reception_rows(t: Tables, stored: DataFrame | None = None) -> Verdicts:
-    req = _materialise(reception_requests(t))
+    req = materialise(reception_requests(t))
     cols = ["seq", "hotel_id", "day", "slot", "eid"]
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk") & ~F.col("_null_rate"))
     rows = _day_groups(_with_stored(eligible, stored, cols))
@@ -457,7 +457,7 @@ def admit_reception_rows(t: Tables, stored: DataFrame | None = None) -> Verdicts
         "_double", F.coalesce((F.col("_held_seq") < F.col("seq")) & (F.col("_held_slot") != F.col("slot")),
                               F.lit(False))
     )
-    folded = _materialise(folded)
+    folded = materialise(folded)
     late_verdicts = late.select(
         "seq", F.lit(False).alias("accepted"),
         F.when(F.col("_dup"), F.lit("duplicate_key")).when(F.col("_fk"), F.lit("foreign_key"))
@@ -483,7 +483,7 @@ def cleaning_requests(t: Tables) -> DataFrame:
 
 
 def admit_cleaning_rows(t: Tables, stored: DataFrame | None = None, cap: int = CLEANING_CAP) -> Verdicts:
-    req = _materialise(cleaning_requests(t))
+    req = materialise(cleaning_requests(t))
     cols = ["seq", "hotel_id", "day", "room_no", "eid"]
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk"))
     rows = _day_groups(_with_stored(eligible, stored, cols))
@@ -498,7 +498,7 @@ def admit_cleaning_rows(t: Tables, stored: DataFrame | None = None, cap: int = C
         "seq", F.lit(False).alias("accepted"),
         F.when(F.col("_dup"), F.lit("duplicate_key")).otherwise(F.lit("foreign_key")).alias("reason"),
     )
-    folded = _materialise(folded)
+    folded = materialise(folded)
     early = req.where(F.col("_pre").isNotNull()).select("seq", F.lit(False).alias("accepted"),
                                                          F.col("_pre").alias("reason"))
     return Verdicts(_collect([folded, late_verdicts, early]), req)
