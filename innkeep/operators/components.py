@@ -3,8 +3,8 @@
 Used on small link graphs only (rows whose code repeats, reversed ranges, and
 admission groups that share a key across partitions); the caller keeps
 every other row out of the graph.  Each iteration is one pair of joins and a
-grouped minimum; lineage is cut with a reliable checkpoint so a lost executor
-recomputes from the last iteration, not from the first.
+grouped minimum; lineage is cut by writing each round's labels to the checkpoint folder, so
+a lost executor recomputes from the last round, not from the first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.operators.rows import materialise
 from innkeep.session import ensure_checkpoint_dir, store_root
 
 
@@ -31,9 +32,9 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_i
         .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr")))
         .where(F.col("node") != F.col("nbr"))
         .distinct()
-        .checkpoint()
     )
-    labels = both.groupBy("node").agg(F.least(F.min("nbr"), F.min("node")).alias("label")).checkpoint()
+    both = materialise(both)
+    labels = materialise(both.groupBy("node").agg(F.least(F.min("nbr"), F.min("node")).alias("label")))
     for _ in range(max_iterations):
         offered = (
             both.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("offer")), "nbr")
@@ -45,7 +46,8 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_i
         jumped = stepped.alias("a").join(
             stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label")),
             F.col("a.label") == F.col("via"), "left",
-        ).select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"), "old").checkpoint()
+        ).select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
+        jumped = materialise(jumped)
         if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return jumped.select("node", "label")
         labels = jumped.select("node", "label")

@@ -8,6 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write an intermediate as a Parquet table in the checkpoint folder and read it back.
+
+    Used where a plan reads the same intermediate several times: it is computed
+    once, in one job, and its lineage is cut, so a lost executor recomputes from
+    the written table rather than from the raw feed.  The folder is the shared
+    one named by spark.checkpoint.dir.
+    """
+    import uuid
+
+    from innkeep.session import ensure_checkpoint_dir, store_root
+
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark, store_root(spark) + "/_checkpoints").rstrip("/")
+    path = f"{folder}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def once_per_seq(feed: DataFrame) -> DataFrame:
     """One row per request: redelivered copies are identical, so any copy will do.
 

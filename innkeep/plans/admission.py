@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 from innkeep.functions.text import code, sitting_seconds
 from innkeep.operators.admission import fold_partitions, linked_groups, ordered_fold, verdict_frame
 from innkeep.operators.intervals import islands
-from innkeep.operators.rows import once_per_seq
+from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.schema import CLEANING_CAP, SLOTS, TABLE_GAP_S
-from innkeep.session import ensure_checkpoint_dir, store_root
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables, load
 
@@ -94,13 +93,6 @@ def _with_stored(eligible: DataFrame, stored: DataFrame | None, cols: list[str])
     return rows.unionByName(stored.select(*cols).withColumn("stored", F.lit(True)))
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint: later stages read it several times,
-    and a lost executor then recomputes from this point, not from the raw feed."""
-    ensure_checkpoint_dir(df.sparkSession, store_root(df.sparkSession) + "/_checkpoints")
-    return df.checkpoint()
-
-
 def _partitions(req: DataFrame) -> int:
     # `req` is checkpointed, so counting it reads the checkpoint, not the feed.
     return fold_partitions(req.sparkSession, req.count())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.text import code, sitting_seconds
 from innkeep.operators.components import component_labels
 from innkeep.operators.intervals import band_pairs, islands, overlap_pairs, overlaps
-from innkeep.operators.rows import once_per_seq
+from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.plans.billing import first_requests
 from innkeep.schema import FEEDS, TABLE_GAP_S
 from innkeep.sources.tables import Tables, load
@@ -47,6 +47,7 @@ def overlap_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     Input columns: seq, code, the keys, check_in, check_out.  Output: every input
     row with `group_seq` (least seq of its group) and `size` (rows in the group).
     """
+    rows = materialise(rows)
     repeated = (
         rows.groupBy(*keys, "code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         .select(*keys, "code", F.lit(True).alias("_repeated"))
@@ -54,8 +55,9 @@ def overlap_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     flagged = rows.join(repeated, [*keys, "code"], "left").withColumn(
         "_special", F.coalesce("_repeated", F.lit(False)) | (F.col("check_in") > F.col("check_out"))
     ).drop("_repeated")
+    flagged = materialise(flagged)
     normal = islands(flagged.where(~F.col("_special")), keys, "check_in", "check_out")
-    normal = normal.withColumn("node", _node("I", *[F.col(k) for k in keys], F.col("island")))
+    normal = materialise(normal.withColumn("node", _node("I", *[F.col(k) for k in keys], F.col("island"))))
     special = flagged.where(F.col("_special")).withColumn(
         "node", _node("S", *[F.col(k) for k in keys], F.col("seq"))
     )

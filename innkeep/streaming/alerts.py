@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from innkeep.functions.text import code
 from innkeep.operators.intervals import DAY_BUCKET, overlaps
-from innkeep.operators.rows import once_per_seq
+from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.sources.tables import Tables, load
 from innkeep.streaming.common import StreamRoot, feed_stream, run_available
 
@@ -62,7 +62,7 @@ def stream_room_conflict_alerts(static: Tables, root: StreamRoot, folder: str,
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         rows = once_per_seq(batch).where(F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
-        new = rows.select(*ROW_SCHEMA.fieldNames()).join(seen.read().select("seq"), "seq", "left_anti").checkpoint()
+        new = materialise(rows.select(*ROW_SCHEMA.fieldNames()).join(seen.read().select("seq"), "seq", "left_anti"))
         if new.isEmpty():
             return
         seen.append(new, batch_id)

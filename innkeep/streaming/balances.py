@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from innkeep.functions.money import money
 from innkeep.functions.text import code
-from innkeep.operators.rows import once_per_seq
+from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.plans.billing import booking_total_columns, booking_totals
 from innkeep.plans.payroll import PAID_HOURS, ROLE_OF_FEED
 from innkeep.schema import MONEY, SCHEMAS
@@ -58,7 +58,7 @@ def stream_booking_balances(static: Tables, root: StreamRoot, folder: str,
             raw[feed].append(new, batch_id)
             codes = new.select(code("booking_code").alias("code"))
             touched = codes if touched is None else touched.unionByName(codes)
-        touched = touched.distinct().checkpoint()
+        touched = materialise(touched.distinct())
         if touched.isEmpty():
             return
         current = {

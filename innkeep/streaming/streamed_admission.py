@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.functions.text import code
-from innkeep.operators.rows import once_per_seq
+from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.plans import admission as A
 from innkeep.schema import SCHEMAS
 from innkeep.sources.tables import Tables, load
@@ -80,11 +80,11 @@ def stream_admission(static: Tables, feed: str, root: StreamRoot, source_folder:
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
         judged = verdicts.read().select("seq")
-        new = A.materialise(once_per_seq(batch).join(judged, "seq", "left_anti"))
+        new = materialise(once_per_seq(batch).join(judged, "seq", "left_anti"))
         if new.isEmpty():
             return
         result = _admit(feed, static, new, state.read(), stays)
-        out = A.materialise(result.verdicts)
+        out = materialise(result.verdicts)
         verdicts.append(
             new.select("seq", F.col(key_col).alias("key")).join(out, "seq").withColumn("batch_id", F.lit(batch_id)),
             batch_id,
