@@ -27,13 +27,19 @@ def materialise(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def once_per_seq(feed: DataFrame) -> DataFrame:
+def once_per_seq(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per request: redelivered copies are identical, so any copy will do.
 
-    Planned as a hash aggregate on `seq` with a map-side partial step, so even a
-    request redelivered millions of times collapses before the shuffle.
+    An aggregate with a map-side partial step, so even a request redelivered
+    millions of times collapses before the shuffle.  With `columns`, only those
+    columns (and seq) are kept and the aggregate groups on all of them, which
+    plans as a hash aggregate; copies agree on every column, so the result is
+    still one row per seq.
     """
-    return feed.dropDuplicates(["seq"])
+    if columns is None:
+        return feed.dropDuplicates(["seq"])
+    keep = ["seq"] + [c for c in columns if c != "seq"]
+    return feed.select(*keep).distinct()
 
 
 def lowest_seq_per(df: DataFrame, key: Sequence[str | Column], key_names: Sequence[str]) -> DataFrame:

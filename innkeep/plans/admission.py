@@ -31,7 +31,7 @@ from innkeep.functions.text import code, sitting_seconds
 from innkeep.operators.admission import fold_partitions, linked_groups, ordered_fold, verdict_frame
 from innkeep.operators.intervals import islands
 from innkeep.operators.rows import materialise, once_per_seq
-from innkeep.schema import CLEANING_CAP, SLOTS, TABLE_GAP_S
+from innkeep.schema import CLEANING_CAP, SCHEMAS, SLOTS, TABLE_GAP_S
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables, load
 
@@ -519,19 +519,24 @@ class AdmissionRun:
 
     def _write(self, feed: str, result: Verdicts) -> DataFrame:
         verdicts = self.store.write(result.verdicts, f"{feed}_verdicts")
-        raw = once_per_seq(self.t[feed])
+        # The judged requests are already written once per seq; no second pass over the feed.
+        raw = result.requests.select(*SCHEMAS[feed].fieldNames())
         judged = raw.join(verdicts, "seq", "inner")
         self.store.write(judged.where(F.col("accepted")).drop("accepted", "reason"), f"{feed}_accepted")
         self.store.write(judged.where(~F.col("accepted")).drop("accepted"), f"{feed}_rejected")
-        out = raw.select("seq", FEED_KEY_COLUMN[feed]).join(verdicts, "seq", "inner")
+        out = raw.select("seq", FEED_KEY_COLUMN[feed], "hotel_id").join(verdicts, "seq", "inner")
         self._done[feed] = out
         return out
 
-    def verdicts(self, feed: str) -> DataFrame:
+    def judged(self, feed: str) -> DataFrame:
+        """Verdicts with the request's hotel: seq, key column, hotel_id, accepted, reason."""
         if feed not in self._done:
             getattr(self, f"_run_{feed}")()
         return self._done[feed]
 
+    def verdicts(self, feed: str) -> DataFrame:
+        return self.judged(feed).select("seq", FEED_KEY_COLUMN[feed], "accepted", "reason")
+
     def accepted(self, feed: str) -> DataFrame:
         self.verdicts(feed)
         return self.store.read(f"{feed}_accepted")
@@ -558,10 +563,10 @@ class AdmissionRun:
 def rejection_summary(run: AdmissionRun) -> DataFrame:
     parts = []
     for feed in FEED_KEY_COLUMN:
-        judged = run.verdicts(feed).join(once_per_seq(run.t[feed]).select("seq", "hotel_id"), "seq", "inner")
+        # One verdict per seq, so counting rows counts distinct requests.
         parts.append(
-            judged.groupBy("hotel_id", F.coalesce("reason", F.lit("accepted")).alias("reason"))
-            .agg(F.countDistinct("seq").alias("requests"))
+            run.judged(feed).groupBy("hotel_id", F.coalesce("reason", F.lit("accepted")).alias("reason"))
+            .agg(F.count(F.lit(1)).alias("requests"))
             .select(F.lit(feed).alias("table_name"), "hotel_id", "reason", "requests")
         )
     return _collect(parts)

@@ -31,7 +31,7 @@ ROOM = ["hotel_id", "room_no"]
 def dated_bookings(t: Tables) -> DataFrame:
     """Booking requests once per seq with both dates present."""
     return (
-        once_per_seq(t["booking"])
+        once_per_seq(t["booking"], ["booking_code", *ROOM, "check_in", "check_out"])
         .where(F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
         .select("seq", "booking_code", code("booking_code").alias("code"), *ROOM, "check_in", "check_out")
     )
@@ -141,7 +141,7 @@ def parking_stays(t: Tables) -> DataFrame:
         F.col("check_in").isNotNull() & F.col("check_out").isNotNull()
     ).select("code", "check_in", "check_out")
     return (
-        once_per_seq(t["parking"]).withColumn("code", code("booking_code"))
+        once_per_seq(t["parking"], ["hotel_id", "spot", "booking_code"]).withColumn("code", code("booking_code"))
         .join(stays, "code", "inner")
         .select("seq", "hotel_id", "spot", "code", "check_in", "check_out")
     )
@@ -185,7 +185,8 @@ def parking_conflicts_endpoint(t: Tables, width: int = 7) -> DataFrame:
 
 def table_conflicts(t: Tables, gap_s: int = TABLE_GAP_S) -> DataFrame:
     rows = (
-        once_per_seq(t["dining"]).withColumn("sitting_s", sitting_seconds("sitting_time"))
+        once_per_seq(t["dining"], ["hotel_id", "day", "table_no", "sitting_time"])
+        .withColumn("sitting_s", sitting_seconds("sitting_time"))
         .where(F.col("sitting_s").isNotNull())
         .select("seq", "hotel_id", "day", "table_no", "sitting_s")
     )
@@ -219,7 +220,7 @@ def late_rows(feed: DataFrame, rows_per_chunk: int = 1_000_000, hour_us: int = 3
     chunk maxima (one row per chunk) are scanned once to carry the maximum from
     earlier chunks.  No window spans the whole feed.
     """
-    rows = once_per_seq(feed).select("seq", "requested_at")
+    rows = once_per_seq(feed, ["requested_at"])
     bounds = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return rows.select("seq", "requested_at", F.lit(None).cast("bigint").alias("lateness_us")).limit(0)

@@ -101,7 +101,7 @@ def room_charges(t: Tables, rounding: str = "exact", stays: DataFrame | None = N
 def parking_per_code(parking: DataFrame) -> DataFrame:
     """Per booking code: parking rows with a rate (once per seq) and their rate sum."""
     return (
-        once_per_seq(parking).where(F.col("daily_rate").isNotNull())
+        once_per_seq(parking, ["booking_code", "daily_rate"]).where(F.col("daily_rate").isNotNull())
         .groupBy(code("booking_code").alias("code"))
         .agg(F.count(F.lit(1)).alias("spots"), F.sum(F.col("daily_rate").cast(MONEY)).alias("rate_sum"))
     )
@@ -110,7 +110,7 @@ def parking_per_code(parking: DataFrame) -> DataFrame:
 def dining_per_code(dining: DataFrame) -> DataFrame:
     """Per booking code: priced reservations (once per seq) and their cover total."""
     return (
-        once_per_seq(dining).where(F.col("cover_price").isNotNull())
+        once_per_seq(dining, ["booking_code", "cover_price", "seats"]).where(F.col("cover_price").isNotNull())
         .groupBy(code("booking_code").alias("code"))
         .agg(
             F.count(F.lit(1)).alias("meals"),

@@ -28,7 +28,8 @@ FEED_OF_ROLE = {v: k for k, v in ROLE_OF_FEED.items()}
 
 def paid_shifts(shifts: DataFrame, feed: str) -> DataFrame:
     """Shift rows once per seq that carry a rate: holder id (`eid`), day and pay."""
-    return once_per_seq(shifts).where(F.col("hourly_rate").isNotNull()).select(
+    rows = once_per_seq(shifts, ["employee_id", "day", "hotel_id", "hourly_rate"])
+    return rows.where(F.col("hourly_rate").isNotNull()).select(
         code("employee_id").alias("eid"), "day", "hotel_id",
         (F.col("hourly_rate").cast(MONEY) * F.lit(PAID_HOURS[feed])).alias("pay"),
     )
@@ -78,7 +79,7 @@ def monthly_payroll(t: Tables) -> DataFrame:
 
 
 def receptionist_monthly_shifts(t: Tables) -> DataFrame:
-    rows = once_per_seq(t["reception_shift"])
+    rows = once_per_seq(t["reception_shift"], ["employee_id", "day", "slot"])
     return rows.groupBy(code("employee_id").alias("employee_id"), F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("shifts"),
         (F.count(F.lit(1)) * SHIFT_HOURS).cast("bigint").alias("hours"),
@@ -87,7 +88,7 @@ def receptionist_monthly_shifts(t: Tables) -> DataFrame:
 
 
 def cleaner_daily_workload(t: Tables, cap: int = CLEANING_CAP) -> DataFrame:
-    rows = once_per_seq(t["cleaning_shift"])
+    rows = once_per_seq(t["cleaning_shift"], ["employee_id", "day", "hotel_id"])
     return (
         rows.groupBy(code("employee_id").alias("employee_id"), "day")
         .agg(F.count(F.lit(1)).alias("rooms"), F.countDistinct("hotel_id").alias("hotels"))
@@ -96,7 +97,7 @@ def cleaner_daily_workload(t: Tables, cap: int = CLEANING_CAP) -> DataFrame:
 
 
 def cleaning_overload(t: Tables, cap: int = CLEANING_CAP) -> DataFrame:
-    rows = once_per_seq(t["cleaning_shift"])
+    rows = once_per_seq(t["cleaning_shift"], ["employee_id", "day"])
     return (
         rows.groupBy(code("employee_id").alias("employee_id"), "day")
         .agg(F.count(F.lit(1)).alias("rooms"))
@@ -105,7 +106,7 @@ def cleaning_overload(t: Tables, cap: int = CLEANING_CAP) -> DataFrame:
 
 
 def reception_double_shifts(t: Tables) -> DataFrame:
-    rows = once_per_seq(t["reception_shift"])
+    rows = once_per_seq(t["reception_shift"], ["employee_id", "day", "slot"])
     return (
         rows.groupBy(code("employee_id").alias("employee_id"), "day")
         .agg(F.countDistinct("slot").alias("slots"), F.count(F.lit(1)).alias("shifts"))
