@@ -12,6 +12,11 @@ def money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
+def from_cents(c: Column) -> Column:
+    """A whole number of cents as money, in decimal arithmetic."""
+    return (c.cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast(MONEY)
+
+
 def discounted(base: Column, percent: Column) -> Column:
     """base x (100 - percent) / 100, exact, rounded half up to cents."""
     factor = (F.lit(100) - percent.cast("int")).cast("decimal(6,0)")

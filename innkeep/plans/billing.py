@@ -37,15 +37,21 @@ def first_requests(booking: DataFrame) -> DataFrame:
     return lowest_seq_per(booking, [code("booking_code")], ["code"])
 
 
-def priced_stays(t: Tables) -> DataFrame:
+def priced_stays(t: Tables, columns: list[str] | None = None) -> DataFrame:
     """Stays that can be priced: first request per code, dated forwards, in a known room.
 
     Columns: the booking row, `code` (booking code without trailing blanks),
-    `nights`, `beds` and `nightly_rate` of the room.
+    `nights`, `beds` and `nightly_rate` of the room.  With `columns`, only those
+    booking columns are carried (the key, dates and room are always kept), so
+    the scan and the per-code reduction read no more than the caller needs.
     """
     rooms = t["room"].select("hotel_id", "room_no", "beds", "nightly_rate")
+    booking = t["booking"]
+    if columns is not None:
+        needed = ["seq", "booking_code", "hotel_id", "room_no", "check_in", "check_out"]
+        booking = booking.select(*needed, *[c for c in columns if c not in needed])
     return (
-        first_requests(t["booking"])
+        first_requests(booking)
         .where(F.col("check_out") > F.col("check_in"))
         .join(rooms, ["hotel_id", "room_no"], "inner")
         .withColumn("nights", F.datediff("check_out", "check_in"))

@@ -114,6 +114,44 @@ def reception_double_shifts(t: Tables) -> DataFrame:
     )
 
 
+def substitute_coverage(t: Tables) -> DataFrame:
+    """Shifts whose holder holds a clashing shift the same day, and whether cover was named.
+
+    A reception shift clashes with any other shift of its holder that day: a
+    second front-desk slot, or a room to clean.  A cleaning shift clashes with a
+    reception shift of its holder that day; several rooms in a day are ordinary
+    cleaning work (see cleaning_overload for too many).  Days count across
+    hotels.  `has_substitute` tells whether the shift names a substitute, who
+    could take it over.  Requests are read once per seq; rows without a holder
+    are no one's clash and are left out.
+
+    Per holder and day the shifts are counted with a partial aggregate, then the
+    flagged days are joined back to their rows, so a holder with many shifts is
+    spread over days and never lands whole in one task.
+    """
+    columns = ["hotel_id", "day", "employee_id", "substitute_id"]
+    parts = [
+        once_per_seq(t[feed], columns).select(F.lit(feed).alias("feed"), "seq", *columns)
+        for feed in ("reception_shift", "cleaning_shift")
+    ]
+    rows = (
+        parts[0].unionByName(parts[1]).where(F.col("employee_id").isNotNull())
+        .withColumn("employee_id", code("employee_id"))
+    )
+    at_desk = F.col("feed") == "reception_shift"
+    per_day = rows.groupBy("employee_id", "day").agg(
+        F.count(F.when(at_desk, 1)).alias("reception_shifts"),
+        F.count(F.when(~at_desk, 1)).alias("cleaning_shifts"),
+    ).where(
+        (F.col("reception_shifts") >= 2) | ((F.col("reception_shifts") >= 1) & (F.col("cleaning_shifts") >= 1))
+    )
+    named = F.col("substitute_id").isNotNull() & (F.length(code("substitute_id")) > 0)
+    return rows.join(per_day, ["employee_id", "day"], "inner").select(
+        "feed", "seq", "hotel_id", "day", "employee_id", "substitute_id",
+        "reception_shifts", "cleaning_shifts", named.alias("has_substitute"),
+    )
+
+
 def receptionist_shifts(t: Tables, employee_id: str, lo, hi) -> DataFrame:
     rows = t["reception_shift"].where(code_equals("employee_id", employee_id) & within(lo, hi, "day"))
     return once_per_seq(rows).select("seq", "hotel_id", "day", "slot")
@@ -220,3 +258,7 @@ def month_end_salary_reset_job(spark: SparkSession, base: str, store: SnapshotSt
     """Writes the reset staff_role as a new snapshot and returns it as stored."""
     store = store or SnapshotStore(spark)
     return store.write(salary_reset(load(spark, base)["staff_role"]), "staff_role")
+
+
+def substitute_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    return substitute_coverage(load(spark, base))

@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from innkeep.functions.money import money
+from innkeep.functions.money import from_cents, money
 from innkeep.functions.text import code
-from innkeep.plans.billing import applied_discounts, booking_total_columns, booking_totals, priced_stays
+from innkeep.plans.billing import (
+    applied_discounts, booking_total_columns, booking_totals, priced_stays, room_charges,
+)
 from innkeep.schema import MONEY
 from innkeep.sources.tables import Tables, load
 
@@ -84,7 +87,7 @@ def big_spenders(t: Tables, threshold=1000) -> DataFrame:
 
 
 def period_guests(t: Tables, lo, hi) -> DataFrame:
-    stays = priced_stays(t).where(within(lo, hi, "check_in", "check_out"))
+    stays = priced_stays(t, ["guests"]).where(within(lo, hi, "check_in", "check_out"))
     return stays.agg(
         F.sum("guests").cast("bigint").alias("guests"), F.count(F.lit(1)).cast("bigint").alias("bookings")
     )
@@ -96,7 +99,7 @@ def _codes(df: DataFrame) -> DataFrame:
 
 def parking_and_dining_guests(t: Tables) -> DataFrame:
     stays = (
-        priced_stays(t)
+        priced_stays(t, ["guest_id"])
         .join(_codes(t["parking"]), "code", "left_semi")
         .join(_codes(t["dining"]), "code", "left_semi")
         .withColumn("gid", code("guest_id"))
@@ -115,7 +118,7 @@ def monthly_revenue_by_hotel(t: Tables) -> DataFrame:
 
 
 def monthly_guests_by_hotel(t: Tables) -> DataFrame:
-    stays = priced_stays(t).where(same_month("check_in", "check_out"))
+    stays = priced_stays(t, ["guests"]).where(same_month("check_in", "check_out"))
     return stays.groupBy("hotel_id", F.trunc("check_in", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"), F.sum("guests").cast("bigint").alias("guests")
     )
@@ -140,7 +143,7 @@ def guest_lifetime_spend(t: Tables) -> DataFrame:
 def extras_uptake_by_hotel_month(t: Tables) -> DataFrame:
     parked = _codes(t["parking"]).withColumn("p", F.lit(1))
     dined = _codes(t["dining"]).withColumn("d", F.lit(1))
-    stays = priced_stays(t).join(parked, "code", "left").join(dined, "code", "left")
+    stays = priced_stays(t, []).join(parked, "code", "left").join(dined, "code", "left")
     has_p, has_d = F.col("p").isNotNull(), F.col("d").isNotNull()
     return stays.groupBy("hotel_id", F.trunc("check_in", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("stays"),
@@ -203,6 +206,103 @@ def guest_namesakes(t: Tables) -> DataFrame:
     )
 
 
+# ------------------------------------------------------ returning guests
+
+def guest_stay_gaps(t: Tables) -> DataFrame:
+    """Per guest id, each stay with the days since the guest's previous stay ended.
+
+    Stays are ordered by check-in day, then arrival (seq).  `gap_days` is the
+    check-in day minus the previous stay's check-out day: large gaps show lapsed
+    guests, small ones regulars, and a negative gap means the two stays overlap.
+    A guest's first stay has no previous stay.  Stays without a guest id belong
+    to nobody's history and are left out.
+
+    One guest (a travel agency) can hold a large share of all stays, so no window
+    runs over a whole guest.  Stays are ordered within (guest, check-in day), and
+    the step across days runs over one row per guest and day, which the calendar
+    bounds.
+    """
+    stays = (
+        priced_stays(t, ["guest_id"]).where(F.col("guest_id").isNotNull())
+        .select(code("guest_id").alias("guest_id"), "seq", "booking_code", "hotel_id", "check_in", "check_out")
+    )
+    last_of_day = stays.groupBy("guest_id", "check_in").agg(F.max(F.struct("seq", "check_out")).alias("last"))
+    across_days = Window.partitionBy("guest_id").orderBy("check_in")
+    day_before = last_of_day.select(
+        "guest_id", "check_in", F.lag("last.check_out").over(across_days).alias("day_before_out")
+    )
+    within_day = Window.partitionBy("guest_id", "check_in").orderBy("seq")
+    ordered = (
+        stays.withColumn("earlier_seq", F.lag("seq").over(within_day))
+        .withColumn("earlier_out", F.lag("check_out").over(within_day))
+        .join(day_before, ["guest_id", "check_in"], "inner")
+    )
+    previous_out = F.when(F.col("earlier_seq").isNotNull(), F.col("earlier_out")).otherwise(F.col("day_before_out"))
+    return ordered.select(
+        "guest_id", "seq", "booking_code", "hotel_id", "check_in", "check_out",
+        previous_out.alias("previous_check_out"),
+        F.datediff("check_in", previous_out).alias("gap_days"),
+    )
+
+
+# ---------------------------------------------------- revenue per room-night
+
+def _month_pieces(stays: DataFrame) -> DataFrame:
+    """Each stay split at month starts: one row per month it has nights in.
+
+    `nights_before` and `nights_through` count the stay's nights before the piece
+    and up to its end, so a piece holds `nights_through - nights_before` nights.
+    A stay of at most 60 nights touches at most three months.
+    """
+    months = F.sequence(
+        F.trunc("check_in", "month"), F.trunc(F.date_sub("check_out", 1), "month"), F.expr("interval 1 month")
+    )
+    pieces = stays.withColumn("month", F.explode(months))
+    return pieces.withColumns({
+        "nights_before": F.datediff(F.greatest("check_in", "month"), "check_in"),
+        "nights_through": F.datediff(F.least("check_out", F.add_months("month", 1)), "check_in"),
+    })
+
+
+def room_revenue_per_available_night(t: Tables) -> DataFrame:
+    """Room revenue per available room-night (RevPAR) and occupancy, per hotel and month.
+
+    A stay's room charge is spread over its nights and each month receives the
+    share of the nights that fall in it.  Shares are whole cents: the first k
+    nights of a stay carry floor(charge x k / nights) cents, so the shares of one
+    stay add up to its charge exactly.  A hotel offers each of its rooms on every
+    day of the month.  Requests are counted as made, before admission, so a
+    double-booked room can push occupancy above 1.  Only hotel-months with at
+    least one night sold are reported.
+    """
+    stays = room_charges(t).select(
+        "hotel_id", "check_in", "check_out", "nights",
+        (F.col("room_charge") * 100).cast("bigint").alias("charge_cents"),
+    )
+    pieces = _month_pieces(stays)
+
+    def upto(nights: str):
+        return F.floor(F.col("charge_cents") * F.col(nights) / F.col("nights"))
+
+    sold = pieces.groupBy("hotel_id", "month").agg(
+        F.sum(F.col("nights_through") - F.col("nights_before")).cast("bigint").alias("nights_sold"),
+        F.sum(upto("nights_through") - upto("nights_before")).cast("bigint").alias("revenue_cents"),
+    )
+    rooms = t["room"].groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    available = F.col("rooms") * F.dayofmonth(F.last_day("month"))
+    per_hotel = sold.join(rooms, "hotel_id", "inner").withColumn("available_nights", available.cast("bigint"))
+    # Half-up rounding to cents, in integers.
+    revpar_cents = F.floor(
+        (F.col("revenue_cents") * 2 + F.col("available_nights")) / (F.col("available_nights") * 2)
+    )
+    return per_hotel.select(
+        "hotel_id", "month", "rooms", "available_nights", "nights_sold",
+        (F.col("nights_sold") / F.col("available_nights")).alias("occupancy"),
+        from_cents(F.col("revenue_cents")).alias("room_revenue"),
+        from_cents(revpar_cents).alias("revpar"),
+    )
+
+
 # -------------------------------------------------------------------- jobs
 # The keyword arguments of the jobs below are sample parameters for a demo run.
 
@@ -265,3 +365,11 @@ def discount_code_usage_job(spark: SparkSession, base: str) -> DataFrame:
 
 def guest_namesakes_job(spark: SparkSession, base: str) -> DataFrame:
     return guest_namesakes(load(spark, base))
+
+
+def guest_stay_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    return guest_stay_gaps(load(spark, base))
+
+
+def room_revenue_per_available_night_job(spark: SparkSession, base: str) -> DataFrame:
+    return room_revenue_per_available_night(load(spark, base))

@@ -54,4 +54,7 @@ JOBS_WITH_SQL = {
     "integrity_audit": integrity.integrity_audit_job,
     "parse_sitting_time": ingest.parse_sitting_time_job,
     "ingest_raw_tables": ingest.ingest_raw_tables_job,
+    "guest_stay_gaps": reports.guest_stay_gaps_job,
+    "room_revenue_per_available_night": reports.room_revenue_per_available_night_job,
+    "substitute_coverage": payroll.substitute_coverage_job,
 }
