@@ -13,27 +13,25 @@ def code(c) -> Column:
 
 
 # Readable sitting times after trimming: H:MM, HH:MM or HH:MM:SS, digits only.
-_SHORT_TIME = r"^([0-9]{1,2}):([0-9]{2})$"
-_LONG_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_READABLE_TIME = r"^([0-9]{1,2}:[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2})$"
 
 
 def sitting_seconds(c) -> Column:
     """Seconds since midnight of a typed sitting time, or NULL when unreadable.
 
     '9:05', '09:05' and '09:05:00' all read as 32,700; '24:75', 'tbd', '19h30'
-    and the empty string are unreadable.  Runs as a JVM expression (no UDF).
+    and the empty string are unreadable.  Runs as a JVM expression (no UDF):
+    one pattern test, then the fields are split at ':'.  The expression stays
+    small, because the optimizer copies it into every filter and join key that
+    uses it.
     """
     col = F.col(c) if isinstance(c, str) else c
     t = F.trim(col)
-    short_h = F.regexp_extract(t, _SHORT_TIME, 1)
-    long_h = F.regexp_extract(t, _LONG_TIME, 1)
-    is_short = short_h != F.lit("")
-    is_long = long_h != F.lit("")
-    h = F.when(is_short, short_h).when(is_long, long_h).cast("int")
-    m = F.when(is_short, F.regexp_extract(t, _SHORT_TIME, 2)).when(
-        is_long, F.regexp_extract(t, _LONG_TIME, 2)
-    ).cast("int")
-    s = F.when(is_short, F.lit(0)).when(is_long, F.regexp_extract(t, _LONG_TIME, 3).cast("int"))
+    readable = t.rlike(_READABLE_TIME)
+    parts = F.split(t, ":")
+    h = F.when(readable, parts.getItem(0)).cast("int")
+    m = F.when(readable, parts.getItem(1)).cast("int")
+    s = F.when(readable, F.when(F.size(parts) == 3, parts.getItem(2)).otherwise(F.lit("0"))).cast("int")
     ok = (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(ok, h * 3600 + m * 60 + s).cast("int")
 

@@ -3,8 +3,11 @@
 Parquet tables cannot enforce NOT NULL, CHECK, keys or references, so each rule
 is declared here as data and evaluated as a DataFrame plan.  A violation row is
 (table_name, rule, detail, row_key): row_key is the seq for feed rows, and the
-key columns joined by '|' for reference-table rows.  Feed rows are read once per
-seq so that a redelivered request yields one violation, not one per copy.
+key columns joined by '|' for reference-table rows.  A redelivered request
+yields one violation, not one per copy: copies are identical, so their violation
+rows are identical too, and feed violations are de-duplicated.  That shuffles the
+few violation rows instead of whole feeds; only the unique-key check reduces its
+input to one row per seq, on the key columns alone, before counting.
 """
 
 from __future__ import annotations
@@ -132,15 +135,24 @@ def row_key(table: str) -> Column:
 
 
 def rows_of(t: Tables, table: str) -> DataFrame:
-    return once_per_seq(t[table]) if table in FEEDS else t[table]
+    """Rows as stored, redelivered copies included (see `_once_per_request`)."""
+    return t[table]
 
 
-def _violations(df: DataFrame, table: str, rule: str, detail, cond: Column) -> DataFrame:
+def _once_per_request(violations: DataFrame, table: str, collapse: bool = True) -> DataFrame:
+    """Feed violations keyed by seq: copies of one request collapse to one row.
+
+    With `collapse` False the caller de-duplicates the union of all rules itself.
+    """
+    return violations.distinct() if collapse and table in FEEDS else violations
+
+
+def _violations(df: DataFrame, table: str, rule: str, detail, cond: Column, collapse: bool = True) -> DataFrame:
     detail_col = detail if isinstance(detail, Column) else F.lit(detail)
-    return df.where(cond).select(
+    return _once_per_request(df.where(cond).select(
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), detail_col.alias("detail"),
         row_key(table).alias("row_key"),
-    )
+    ), table, collapse)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -150,20 +162,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _unpivot_flags(df: DataFrame, table: str, rule: str, flags: dict[str, Column]) -> DataFrame:
+def _unpivot_flags(df: DataFrame, table: str, rule: str, flags: dict[str, Column],
+                   collapse: bool = True) -> DataFrame:
     """One pass over a table: an array of failed details per row, exploded."""
     failed = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]), lambda x: x.isNotNull()
     )
-    return (
+    return _once_per_request(
         df.select(row_key(table).alias("row_key"), failed.alias("_failed"))
         .where(F.size("_failed") > 0)
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                F.explode("_failed").alias("detail"), "row_key")
+                F.explode("_failed").alias("detail"), "row_key"),
+        table, collapse,
     )
 
 
-def check_not_null(t: Tables) -> DataFrame:
+def check_not_null(t: Tables, collapse: bool = True) -> DataFrame:
     parts = []
     for table in TABLES:
         spec = NOT_NULL[table]
@@ -171,7 +185,7 @@ def check_not_null(t: Tables) -> DataFrame:
         flags = {c: F.col(c).isNull() for c in cols}
         if table == "staff_role":
             flags["manager_id"] = F.col("manager_id").isNull() & (F.col("role") != "manager")
-        parts.append(_unpivot_flags(rows_of(t, table), table, "not_null", flags))
+        parts.append(_unpivot_flags(rows_of(t, table), table, "not_null", flags, collapse))
     return _union(parts)
 
 
@@ -180,7 +194,8 @@ def check_unique(t: Tables) -> DataFrame:
     for table, key_cols in UNIQUE:
         detail = "+".join(key_cols)
         names = [f"_k{i}" for i in range(len(key_cols))]
-        keyed = rows_of(t, table).select("*", *[key_value(k).alias(n) for k, n in zip(key_cols, names)])
+        rows = once_per_seq(t[table], key_cols) if table in FEEDS else t[table]
+        keyed = rows.select("*", *[key_value(k).alias(n) for k, n in zip(key_cols, names)])
         complete = F.lit(True)
         for n in names:
             complete = complete & F.col(n).isNotNull()
@@ -190,17 +205,19 @@ def check_unique(t: Tables) -> DataFrame:
     return _union(parts)
 
 
-def check_rows(t: Tables) -> DataFrame:
+def check_rows(t: Tables, collapse: bool = True) -> DataFrame:
     by_table: dict[str, dict[str, Column]] = {}
     for table, detail, pred in _row_checks():
         by_table.setdefault(table, {})[detail] = ~F.coalesce(pred, F.lit(True))
-    return _union([_unpivot_flags(rows_of(t, table), table, "check", flags) for table, flags in by_table.items()])
+    return _union([
+        _unpivot_flags(rows_of(t, table), table, "check", flags, collapse) for table, flags in by_table.items()
+    ])
 
 
-def check_domain(t: Tables) -> DataFrame:
+def check_domain(t: Tables, collapse: bool = True) -> DataFrame:
     return _union([
         _violations(rows_of(t, table), table, "domain", column,
-                    F.col(column).isNotNull() & ~F.col(column).isin(*values))
+                    F.col(column).isNotNull() & ~F.col(column).isin(*values), collapse)
         for table, column, values in DOMAINS
     ])
 
@@ -217,16 +234,16 @@ def _width_flags(table: str) -> dict[str, Column]:
     return flags
 
 
-def check_type_bounds(t: Tables) -> DataFrame:
+def check_type_bounds(t: Tables, collapse: bool = True) -> DataFrame:
     parts = []
     for table in TABLES:
         flags = _width_flags(table)
         if flags:
-            parts.append(_unpivot_flags(rows_of(t, table), table, "length", flags))
+            parts.append(_unpivot_flags(rows_of(t, table), table, "length", flags, collapse))
     return _union(parts)
 
 
-def check_foreign_keys(t: Tables) -> DataFrame:
+def check_foreign_keys(t: Tables, collapse: bool = True) -> DataFrame:
     parts = []
     for child, detail, child_cols, parent, parent_cols, parent_role in REFERENCES:
         names = [f"_r{i}" for i in range(len(child_cols))]
@@ -243,14 +260,15 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         parents = t[parent] if parent_role is None else t[parent].where(F.col("role") == parent_role)
         parent_keys = parents.select(*keyed(parents, parent_cols)).distinct()
         orphans = rows.where(present).join(parent_keys, names, "left_anti")
-        parts.append(_violations(orphans, child, "foreign_key", detail, F.lit(True)))
+        parts.append(_violations(orphans, child, "foreign_key", detail, F.lit(True), collapse))
     return _union(parts)
 
 
 def integrity_violations(t: Tables) -> DataFrame:
+    """Every rule at once; one de-duplication of the union serves all feed rules."""
     return _union([
-        check_not_null(t), check_unique(t), check_rows(t), check_domain(t),
-        check_type_bounds(t), check_foreign_keys(t),
+        check_not_null(t, False), check_unique(t), check_rows(t, False), check_domain(t, False),
+        check_type_bounds(t, False), check_foreign_keys(t, False),
     ]).distinct()
 
 
