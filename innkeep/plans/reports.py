@@ -245,6 +245,39 @@ def guest_stay_gaps(t: Tables) -> DataFrame:
     )
 
 
+def guest_cohort_retention(t: Tables, horizons: tuple[int, ...] = (90, 365)) -> DataFrame:
+    """Per month of a guest's first check-in: how many guests came back, and how soon.
+
+    A guest returns when a later stay checks in on a later day than the first
+    one; a second room taken the same day is not a return.  For each horizon h,
+    `returned_<h>d` counts the guests whose next check-in day is at most h days
+    after the first.  Cohorts near the end of the data have had less time to
+    return.  Stays without a guest id are left out.
+
+    Work per guest is bounded by the calendar: stays are first reduced to
+    distinct (guest, check-in day) rows, so even a guest holding a large share
+    of all stays contributes at most one row per day to the join.
+    """
+    days = (
+        priced_stays(t, ["guest_id"]).where(F.col("guest_id").isNotNull())
+        .select(code("guest_id").alias("guest_id"), "check_in").distinct()
+    )
+    first = days.groupBy("guest_id").agg(F.min("check_in").alias("first_check_in"))
+    later = (
+        days.join(first, "guest_id", "inner").where(F.col("check_in") > F.col("first_check_in"))
+        .groupBy("guest_id").agg(F.min("check_in").alias("next_check_in"))
+    )
+    guests = first.join(later, "guest_id", "left").withColumn(
+        "wait", F.datediff("next_check_in", "first_check_in")
+    )
+    counts = [F.count(F.when(F.col("wait") <= h, 1)).alias(f"returned_{h}d") for h in horizons]
+    return guests.groupBy(F.trunc("first_check_in", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("guests"),
+        F.count("next_check_in").alias("returned"),
+        *counts,
+    )
+
+
 # ---------------------------------------------------- revenue per room-night
 
 def _month_pieces(stays: DataFrame) -> DataFrame:
@@ -373,3 +406,7 @@ def guest_stay_gaps_job(spark: SparkSession, base: str) -> DataFrame:
 
 def room_revenue_per_available_night_job(spark: SparkSession, base: str) -> DataFrame:
     return room_revenue_per_available_night(load(spark, base))
+
+
+def guest_cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    return guest_cohort_retention(load(spark, base))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from innkeep.plans.billing import room_charges
 from innkeep.plans.payroll import substitute_coverage
-from innkeep.plans.reports import guest_stay_gaps, room_revenue_per_available_night
+from innkeep.plans.reports import guest_cohort_retention, guest_stay_gaps, room_revenue_per_available_night
 from innkeep.schema import SCHEMAS
 from innkeep.sources.tables import from_frames
 
@@ -53,6 +53,12 @@ def test_stay_gaps_follow_check_in_then_arrival(spark):
     }
 
 
+def test_cohort_counts_a_return_on_a_later_day_only(spark):
+    rows = [tuple(r) for r in guest_cohort_retention(_stays(spark)).collect()]
+    # G1 first checks in on 30 January and next on 10 February; G2 never returns.
+    assert rows == [(D(2024, 1, 1), 2, 1, 1, 1)]
+
+
 def test_revenue_shares_are_whole_cents_and_add_up_to_each_charge(spark):
     t = _stays(spark)
     got = {(r.month, r.nights_sold, r.room_revenue, r.rooms, r.available_nights, r.revpar)
