@@ -278,6 +278,27 @@ def guest_cohort_retention(t: Tables, horizons: tuple[int, ...] = (90, 365)) ->
     )
 
 
+def booking_lead_time_by_hotel_month(t: Tables) -> DataFrame:
+    """Days from request to check-in per hotel and check-in month, to staff ahead of arrivals.
+
+    Lead is the check-in day minus the UTC day the first request for the stay
+    was made; a request made after check-in has a negative lead.  The median
+    and 90th percentile are exact, interpolated between neighbouring values.
+    Spark keeps one count per distinct lead value for them, and leads are whole
+    days bounded by the calendar, so a hotel-month of any size stays small.
+    """
+    stays = priced_stays(t, ["requested_at"]).withColumn(
+        "lead_days", F.datediff("check_in", F.to_date("requested_at"))
+    )
+    return stays.groupBy("hotel_id", F.trunc("check_in", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg("lead_days").alias("mean_lead_days"),
+        F.percentile("lead_days", 0.5).alias("median_lead_days"),
+        F.percentile("lead_days", 0.9).alias("p90_lead_days"),
+        F.count(F.when(F.col("lead_days") < 0, 1)).alias("requested_after_check_in"),
+    )
+
+
 # ---------------------------------------------------- revenue per room-night
 
 def _month_pieces(stays: DataFrame) -> DataFrame:
@@ -410,3 +431,7 @@ def room_revenue_per_available_night_job(spark: SparkSession, base: str) -> Data
 
 def guest_cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
     return guest_cohort_retention(load(spark, base))
+
+
+def booking_lead_time_by_hotel_month_job(spark: SparkSession, base: str) -> DataFrame:
+    return booking_lead_time_by_hotel_month(load(spark, base))

@@ -56,6 +56,7 @@ JOBS_WITH_SQL = {
     "ingest_raw_tables": ingest.ingest_raw_tables_job,
     "guest_stay_gaps": reports.guest_stay_gaps_job,
     "guest_cohort_retention": reports.guest_cohort_retention_job,
+    "booking_lead_time_by_hotel_month": reports.booking_lead_time_by_hotel_month_job,
     "room_revenue_per_available_night": reports.room_revenue_per_available_night_job,
     "substitute_coverage": payroll.substitute_coverage_job,
 }

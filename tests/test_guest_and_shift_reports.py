@@ -5,7 +5,9 @@ from decimal import Decimal
 
 from innkeep.plans.billing import room_charges
 from innkeep.plans.payroll import substitute_coverage
-from innkeep.plans.reports import guest_cohort_retention, guest_stay_gaps, room_revenue_per_available_night
+from innkeep.plans.reports import (
+    booking_lead_time_by_hotel_month, guest_cohort_retention, guest_stay_gaps, room_revenue_per_available_night,
+)
 from innkeep.schema import SCHEMAS
 from innkeep.sources.tables import from_frames
 
@@ -59,6 +61,18 @@ def test_cohort_counts_a_return_on_a_later_day_only(spark):
     assert rows == [(D(2024, 1, 1), 2, 1, 1, 1)]
 
 
+def test_lead_time_quantiles_interpolate(spark):
+    got = {r.month: (r.bookings, round(r.mean_lead_days, 6), r.median_lead_days, round(r.p90_lead_days, 6),
+                     r.requested_after_check_in)
+           for r in booking_lead_time_by_hotel_month(_stays(spark)).collect()}
+    # Every request was made on 1 January 2024.
+    assert got == {
+        D(2024, 1, 1): (2, 29.5, 29.5, 29.9, 0),
+        D(2024, 2, 1): (3, round(121 / 3, 6), 40.0, 40.8, 0),
+        D(2024, 3, 1): (1, 60.0, 60.0, 60.0, 0),
+    }
+
+
 def test_revenue_shares_are_whole_cents_and_add_up_to_each_charge(spark):
     t = _stays(spark)
     got = {(r.month, r.nights_sold, r.room_revenue, r.rooms, r.available_nights, r.revpar)
