@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from innkeep.functions.money import money
 from innkeep.functions.text import code, loose_name
 from innkeep.operators.rows import once_per_seq
-from innkeep.plans.reports import code_equals, within
+from innkeep.plans.billing import priced_stays
+from innkeep.plans.reports import month_pieces, code_equals, within
 from innkeep.schema import CLEANING_CAP, MONEY, SHIFT_HOURS
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables, load
@@ -152,6 +153,35 @@ def substitute_coverage(t: Tables) -> DataFrame:
     )
 
 
+def staff_hours_by_hotel_month(t: Tables) -> DataFrame:
+    """Shift hours per hotel, month and role, set against the room-nights sold there.
+
+    Reception shifts count six hours and a cleaned room one hour, for the
+    holder named on the request (requests read once per seq).  `holders` is the
+    number of distinct people.  Room-nights sold spread each stay over the
+    months its nights fall in, as in room_revenue_per_available_night; a
+    hotel-month with shifts and no nights sold has no ratio.
+    """
+    parts = []
+    for feed, role in ROLE_OF_FEED.items():
+        rows = once_per_seq(t[feed], ["hotel_id", "day", "employee_id"])
+        parts.append(rows.groupBy("hotel_id", F.trunc("day", "month").alias("month")).agg(
+            F.lit(role).alias("role"),
+            F.count(F.lit(1)).alias("shifts"),
+            (F.count(F.lit(1)) * PAID_HOURS[feed]).cast("bigint").alias("hours"),
+            F.countDistinct(code("employee_id")).alias("holders"),
+        ))
+    hours = parts[0].unionByName(parts[1])
+    stays = priced_stays(t, []).select("hotel_id", "check_in", "check_out")
+    sold = month_pieces(stays).groupBy("hotel_id", "month").agg(
+        F.sum(F.col("nights_through") - F.col("nights_before")).cast("bigint").alias("nights_sold")
+    )
+    return hours.join(sold, ["hotel_id", "month"], "left").select(
+        "hotel_id", "month", "role", "shifts", "hours", "holders", "nights_sold",
+        (F.col("hours") / F.col("nights_sold")).alias("hours_per_night_sold"),
+    )
+
+
 def receptionist_shifts(t: Tables, employee_id: str, lo, hi) -> DataFrame:
     rows = t["reception_shift"].where(code_equals("employee_id", employee_id) & within(lo, hi, "day"))
     return once_per_seq(rows).select("seq", "hotel_id", "day", "slot")
@@ -262,3 +292,7 @@ def month_end_salary_reset_job(spark: SparkSession, base: str, store: SnapshotSt
 
 def substitute_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     return substitute_coverage(load(spark, base))
+
+
+def staff_hours_by_hotel_month_job(spark: SparkSession, base: str) -> DataFrame:
+    return staff_hours_by_hotel_month(load(spark, base))

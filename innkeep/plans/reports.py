@@ -301,7 +301,7 @@ def booking_lead_time_by_hotel_month(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------- revenue per room-night
 
-def _month_pieces(stays: DataFrame) -> DataFrame:
+def month_pieces(stays: DataFrame) -> DataFrame:
     """Each stay split at month starts: one row per month it has nights in.
 
     `nights_before` and `nights_through` count the stay's nights before the piece
@@ -333,7 +333,7 @@ def room_revenue_per_available_night(t: Tables) -> DataFrame:
         "hotel_id", "check_in", "check_out", "nights",
         (F.col("room_charge") * 100).cast("bigint").alias("charge_cents"),
     )
-    pieces = _month_pieces(stays)
+    pieces = month_pieces(stays)
 
     def upto(nights: str):
         return F.floor(F.col("charge_cents") * F.col(nights) / F.col("nights"))

@@ -59,4 +59,5 @@ JOBS_WITH_SQL = {
     "booking_lead_time_by_hotel_month": reports.booking_lead_time_by_hotel_month_job,
     "room_revenue_per_available_night": reports.room_revenue_per_available_night_job,
     "substitute_coverage": payroll.substitute_coverage_job,
+    "staff_hours_by_hotel_month": payroll.staff_hours_by_hotel_month_job,
 }

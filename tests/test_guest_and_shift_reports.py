@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from innkeep.plans.billing import room_charges
-from innkeep.plans.payroll import substitute_coverage
+from innkeep.plans.payroll import staff_hours_by_hotel_month, substitute_coverage
 from innkeep.plans.reports import (
     booking_lead_time_by_hotel_month, guest_cohort_retention, guest_stay_gaps, room_revenue_per_available_night,
 )
@@ -91,7 +91,7 @@ def test_revenue_shares_are_whole_cents_and_add_up_to_each_charge(spark):
     assert sum(g[2] for g in got) == charged
 
 
-def test_shift_clashes_count_across_feeds_and_hotels(spark):
+def _shifts(spark):
     # Made-up shift requests for the test: E1 holds two desk slots in two hotels on one day,
     # E2 a desk slot and a room on one day, E3 cleans two rooms (ordinary work), E4 one desk slot.
     reception = [
@@ -108,15 +108,30 @@ def test_shift_clashes_count_across_feeds_and_hotels(spark):
         (12, TS, 1, D(2024, 3, 1), 103, Decimal("8.00"), "E3", None),
         (13, TS, 1, D(2024, 3, 2), 101, Decimal("8.00"), "E2", None),
     ]
-    t = from_frames(spark, {
+    return {
         "reception_shift": spark.createDataFrame(reception, SCHEMAS["reception_shift"]),
         "cleaning_shift": spark.createDataFrame(cleaning, SCHEMAS["cleaning_shift"]),
-    })
+    }
+
+
+def test_shift_clashes_count_across_feeds_and_hotels(spark):
     got = {(r.feed, r.seq): (r.employee_id, r.reception_shifts, r.cleaning_shifts, r.has_substitute)
-           for r in substitute_coverage(t).collect()}
+           for r in substitute_coverage(from_frames(spark, _shifts(spark))).collect()}
     assert got == {
         ("reception_shift", 1): ("E1", 2, 0, False),
         ("reception_shift", 2): ("E1", 2, 0, True),
         ("reception_shift", 3): ("E2", 1, 1, False),
         ("cleaning_shift", 10): ("E2", 1, 1, True),
     }
+
+
+def test_staff_hours_set_against_nights_sold(spark):
+    t = _stays(spark).with_tables(**_shifts(spark))
+    got = {(r.hotel_id, r.role): (r.shifts, r.hours, r.holders, r.nights_sold, r.hours_per_night_sold)
+           for r in staff_hours_by_hotel_month(t).collect()}
+    # March in hotel 1 sells 4 room-nights; hotel 2 sells none.
+    assert got == {
+        (1, "receptionist"): (4, 24, 3, 4, 6.0),
+        (2, "receptionist"): (1, 6, 1, None, None),
+        (1, "cleaner"): (4, 4, 2, 4, 1.0),
+    }
