@@ -329,7 +329,7 @@ def room_revenue_per_available_night(t: Tables) -> DataFrame:
     double-booked room can push occupancy above 1.  Only hotel-months with at
     least one night sold are reported.
     """
-    stays = room_charges(t).select(
+    stays = room_charges(t, stays=priced_stays(t, ["guest_id", "promo_date"])).select(
         "hotel_id", "check_in", "check_out", "nights",
         (F.col("room_charge") * 100).cast("bigint").alias("charge_cents"),
     )
