@@ -1,10 +1,14 @@
 """Balances kept current as feeds stream in.
 
 * Booking balances: bookings, parking and dining arrive as one unioned stream.
-  Each micro-batch stores its new rows, then re-prices only the stays whose
-  booking codes it touched, from every stored row of those codes, and appends
-  the new amounts to a versioned balance log.  A parking or dining row that
-  arrives before its booking is priced when the booking arrives.
+  Redelivered copies are dropped by Spark's streaming de-duplication, keyed by
+  feed and seq, so a micro-batch holds only requests not seen before and never
+  compares itself with the stored history.  Each micro-batch stores its new
+  rows, then re-prices only the stays whose booking codes it touched, from
+  every stored row of those codes, and appends the new amounts to a versioned
+  balance log.  A parking or dining row that arrives before its booking is
+  priced when the booking arrives.  A replayed micro-batch stores identical
+  copies again, which pricing reads once per seq.
 * Payroll balances: the two shift streams are de-duplicated by Spark's
   streaming state and aggregated per holder and role in update mode; the
   current aggregates are added to the stored salaries when read.
@@ -18,7 +22,7 @@ from pyspark.sql import types as T
 
 from innkeep.functions.money import money
 from innkeep.functions.text import code
-from innkeep.operators.rows import materialise, once_per_seq
+from innkeep.operators.rows import materialise
 from innkeep.plans.billing import booking_total_columns, booking_totals
 from innkeep.plans.payroll import PAID_HOURS, ROLE_OF_FEED
 from innkeep.schema import MONEY, SCHEMAS
@@ -53,8 +57,7 @@ def stream_booking_balances(static: Tables, root: StreamRoot, folder: str,
     def price_batch(batch: DataFrame, batch_id: int) -> None:
         touched = None
         for feed in CHARGE_FEEDS:
-            rows = batch.where(F.col("feed") == feed).select(*SCHEMAS[feed].fieldNames())
-            new = once_per_seq(rows).join(raw[feed].read().select("seq"), "seq", "left_anti")
+            new = batch.where(F.col("feed") == feed).select(*SCHEMAS[feed].fieldNames())
             raw[feed].append(new, batch_id)
             codes = new.select(code("booking_code").alias("code"))
             touched = codes if touched is None else touched.unionByName(codes)
@@ -74,8 +77,8 @@ def stream_booking_balances(static: Tables, root: StreamRoot, folder: str,
         )
         balances.append(out, batch_id)
 
-    run_available(charge_stream(spark, folder, files_per_trigger).writeStream.foreachBatch(price_batch),
-                  root.checkpoint("booking_balances"))
+    requests = charge_stream(spark, folder, files_per_trigger).dropDuplicates(["feed", "seq"])
+    run_available(requests.writeStream.foreachBatch(price_batch), root.checkpoint("booking_balances"))
     return balances.latest(["code"]).where(F.col("priced")).select(
         "seq", "booking_code", "room_charge", "parking_charge", "dining_charge", "total"
     )

@@ -92,6 +92,17 @@ def test_booking_balances_equal_batch_totals(spark, small, tmp_path):
     assert _rows(got, cols) == _rows(expected, cols)
 
 
+def test_booking_balances_survive_a_restart(spark, small, tmp_path):
+    source, root = str(tmp_path / "src"), str(tmp_path / "s")
+    _split_feeds(small, source, 3, only_first=2)
+    balances.stream_booking_balances_job(spark, source, root=root, files_per_trigger=1)
+    _split_feeds(small, source, 3)
+    got = balances.stream_booking_balances_job(spark, source, root=root, files_per_trigger=1)
+    expected = booking_total_columns(booking_totals(load(spark, small)))
+    cols = ["seq", "booking_code", "room_charge", "parking_charge", "dining_charge", "total"]
+    assert _rows(got, cols) == _rows(expected, cols)
+
+
 def test_payroll_balances_equal_batch_pay(spark, small, tmp_path):
     source = str(tmp_path / "src")
     _split_feeds(small, source, 3)
