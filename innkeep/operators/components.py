@@ -16,12 +16,12 @@ from innkeep.operators.rows import materialise
 from innkeep.session import ensure_checkpoint_dir, store_root
 
 
-def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, label) for every node on an edge; label = least node id of its component.
 
     Each round takes the least label among a node's neighbours, then jumps to
-    the label of its label, which roughly halves the remaining distance; rounds
-    stop when no label moves.
+    the label of its label, which roughly halves the remaining distance.  Labels
+    only ever decrease, so the rounds end, when no label moves.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark, store_root(spark) + "/_checkpoints")
@@ -35,7 +35,7 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_i
     )
     both = materialise(both)
     labels = materialise(both.groupBy("node").agg(F.least(F.min("nbr"), F.min("node")).alias("label")))
-    for _ in range(max_iterations):
+    while True:
         offered = (
             both.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("offer")), "nbr")
             .groupBy("node").agg(F.min("offer").alias("offer"))
@@ -51,4 +51,3 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_i
         if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return jumped.select("node", "label")
         labels = jumped.select("node", "label")
-    raise RuntimeError("component labels did not converge")
