@@ -138,7 +138,8 @@ def _rounded(open_units: DataFrame, level: int) -> DataFrame:
     # The largest meet first, so that what stays open is small.
     member = F.struct((-F.col("weight")).alias("order"), "unit", "weight", "part")
     met = placed.groupBy("source", "group").agg(F.array_sort(F.collect_list(member)).alias("members"))
-    each = met.select("source", F.explode(_fold(F.col("members"))).alias("m")).select("source", "m.*")
+    plain = F.transform("members", lambda m: F.struct(m["unit"].alias("unit"), m["weight"].alias("weight"), m["part"].alias("part")))
+    each = met.withColumn("members", plain).select("source", F.explode(_fold(F.col("members"))).alias("m")).select("source", "m.*")
     return each.withColumn("open", (F.col("part") > _NEAR) & (F.col("part") < 1 - _NEAR))
 
 
