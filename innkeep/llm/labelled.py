@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[i
         .groupBy("doc_id", "label").agg(F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     )
     return [(r["text"] or "", r["label"], max(1.0, total[r["label"]] / most[r["label"]])) for r in rows]
+
+
+def text_parts(rows: list[tuple], documents: int = 200) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of a sample in runs of a few documents, with the place of the first: little is held at a time."""
+    for start in range(0, len(rows), documents):
+        yield start, pa.array([r[0] for r in rows[start : start + documents]], pa.string())

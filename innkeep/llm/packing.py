@@ -43,7 +43,7 @@ class WordTokenizer:
     when there are over `limit` of them, which changes no result.
     """
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

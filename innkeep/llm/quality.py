@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.labelled import labelled_sample
+from innkeep.llm.labelled import labelled_sample, text_parts
 from innkeep.llm.words import PerWord, Words, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
-ROWS_PER_GRADE = 2000  # bound of the labelled sample
+ROWS_PER_GRADE = 1000  # bound of the labelled sample
 BUCKETS = 1 << 15
 _REPEAT, _SCALE = BUCKETS, 10.0
 
@@ -44,25 +44,31 @@ def _repeats(words: Words) -> np.ndarray:
     return same
 
 
-def fit_grades(words: Words, grade: np.ndarray, weight: np.ndarray, grades: int, steps: int = 400) -> dict:
-    """Shared weights and `grades` - 1 ordered thresholds by maximum likelihood with Adam."""
+def text_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, feature, value) with one entry for each text and feature."""
     bucket = np.array(_buckets(words.distinct.to_pylist()), dtype=np.int64).reshape(-1, 2)[words.code]
     column = np.concatenate([bucket[:, 0], bucket[:, 1], np.full(len(words.code), _REPEAT)])
     value = np.concatenate([np.ones(2 * len(words.code)), _repeats(words)]) * _SCALE
-    row = np.tile(words.row, 3)
-    n = np.maximum(np.bincount(words.row, minlength=words.rows), 1)
-    # One entry for each text and feature.
-    keys, place = np.unique(row * (BUCKETS + 1) + column, return_inverse=True)
+    keys, place = np.unique(np.tile(words.row, 3) * (BUCKETS + 1) + column, return_inverse=True)
     row, column = np.divmod(keys, BUCKETS + 1)
-    value = np.bincount(place, weights=value, minlength=len(keys)) / n[row]
+    n = np.bincount(words.row, minlength=words.rows)
+    return row, column, np.bincount(place, weights=value, minlength=len(keys)) / n[row]
 
+
+def fit_grades(features: tuple, grade: np.ndarray, weight: np.ndarray, grades: int, steps: int = 400) -> dict:
+    """Shared weights and `grades` - 1 ordered thresholds by maximum likelihood with Adam.
+
+    `features` are (row, feature, value) as `text_features` returns them.
+    """
+    row, column, value = features
+    rows = len(grade)
     weight = weight / weight.sum()
     # The parameters are the weights, the first threshold, and the logarithms of the steps to the next ones.
     p = np.zeros(BUCKETS + 1 + grades - 1)
     first, second = np.zeros_like(p), np.zeros_like(p)
     for t in range(1, steps + 1):
         cuts = _thresholds(p[BUCKETS + 1 :])
-        s = np.bincount(row, weights=value * p[column], minlength=words.rows)
+        s = np.bincount(row, weights=value * p[column], minlength=rows)
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         above, below = _sigmoid(edges[grade + 1] - s), _sigmoid(edges[grade] - s)
         chance = np.maximum(above - below, 1e-12)
@@ -95,8 +101,10 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, grades: int, rows_per_grade
     rows = labelled_sample(docs, ratings, "grade", {g: rows_per_grade for g in range(grades)})
     if not rows:
         return {"w": np.zeros(BUCKETS + 1), "cuts": np.arange(grades - 1) - (grades - 2) / 2}
-    words = split_words(pa.array([r[0] for r in rows], pa.string()))
-    return fit_grades(words, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), grades)
+    parts = [(start, text_features(split_words(texts))) for start, texts in text_parts(rows)]
+    row = np.concatenate([start + found[0] for start, found in parts])
+    features = (row, *(np.concatenate([found[k] for _, found in parts]) for k in (1, 2)))
+    return fit_grades(features, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), grades)
 
 
 class _Scorer:

@@ -14,6 +14,7 @@ dictionaries in use have not seen.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections import Counter
 
@@ -24,11 +25,11 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.labelled import labelled_sample
+from innkeep.llm.labelled import labelled_sample, text_parts
 from innkeep.llm.words import PerWord, Words, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
-TOXIC_ROWS, ORDINARY_ROWS = 1000, 3000  # bound of the labelled sample
+TOXIC_ROWS, ORDINARY_ROWS = 800, 2000  # bound of the labelled sample
 ORDINARY_BYTES, TOXIC_BYTES = 65_536, 16_384
 FOLDS = 3
 _GAINS = (1, 2, 3, 5, 8)
@@ -141,17 +142,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     With no toxic or no ordinary example the score is constant: the share of toxic labels.
     """
     rows = labelled_sample(docs, labels, "toxic", {1: toxic_rows, 0: ordinary_rows})
-    words = letter_words(pa.array([r[0] for r in rows], pa.string()))
-    names = words.distinct.to_pylist()
-    edges = np.searchsorted(words.row, np.arange(len(rows) + 1))
     found, seen = [], set()
-    for (text, label, weight), a, b in zip(rows, edges, edges[1:]):
-        own = {names[k] for k in np.unique(words.code[a:b])}
-        longest = max(own, key=lambda w: (len(w), w), default="")
-        if len(longest) >= 12 and longest in seen:
-            continue  # another copy of a document, which would make its own words look common
-        seen.add(longest)
-        found.append((text, label, weight, own))
+    for start, texts in text_parts(rows):
+        words = letter_words(texts)
+        names = words.distinct.to_pylist()
+        edges = np.searchsorted(words.row, np.arange(words.rows + 1))
+        for (text, label, weight), a, b in zip(rows[start:], edges, edges[1:]):
+            own = {sys.intern(names[k]) for k in np.unique(words.code[a:b])}
+            longest = max(own, key=lambda w: (len(w), w), default="")
+            if len(longest) >= 12 and longest in seen:
+                continue  # another copy of a document, which would make its own words look common
+            seen.add(longest)
+            found.append((text, label, weight, own))
     if len({r[1] for r in found}) < 2:
         return {"constant": float(np.mean([r[1] for r in found])) if found else 0.0}
 
@@ -163,7 +165,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
         unseen = found[fold::FOLDS]
         distance = CompressionDistance(trained([r for i, r in enumerate(found) if i % FOLDS != fold]))
         if unseen:
-            x.append(distance.features(pa.array([r[0] for r in unseen], pa.string())))
+            x += [distance.features(texts) for _, texts in text_parts(unseen)]
             y += [r[1] for r in unseen]
             weight += [r[2] for r in unseen]
     return {"dictionaries": trained(found), "curve": _logistic(np.vstack(x), np.array(y), np.array(weight))}

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text held at a time by one task; a single longer text is still handled whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -65,7 +65,7 @@ class PerWord:
     emptied when it holds `limit` words, which costs time but changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
         self.compute, self.limit, self.seen = compute, limit, {}
 
     def __call__(self, distinct: pa.Array) -> list:
