@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text held at a time by one task; a single longer text is still handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -34,6 +34,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:]):
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -65,7 +66,7 @@ class PerWord:
     emptied when it holds `limit` words, which costs time but changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 100_000):
         self.compute, self.limit, self.seen = compute, limit, {}
 
     def __call__(self, distinct: pa.Array) -> list:
