@@ -13,7 +13,7 @@ def code(c) -> Column:
 
 
 # Readable sitting times after trimming: H:MM, HH:MM or HH:MM:SS, digits only.
-_READABLE_TIME = r"^([0-9]{1,2}:[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2})$"
+_READABLE_TIME = r"^([0-9]{1,2}:[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 def sitting_seconds(c) -> Column:
@@ -40,8 +40,3 @@ def loose_name(c) -> Column:
     """A name lower-cased, trimmed and with inner runs of blanks collapsed to one."""
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(F.trim(F.lower(col)), " +", " ")
-
-
-def key_text(*cols: Column) -> Column:
-    """Key columns as text joined by '|' (dates print as yyyy-mm-dd)."""
-    return F.concat_ws("|", *[c.cast("string") for c in cols])

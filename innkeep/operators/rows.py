@@ -53,7 +53,3 @@ def lowest_seq_per(df: DataFrame, key: Sequence[str | Column], key_names: Sequen
     keyed = df.select(*[(F.col(k) if isinstance(k, str) else k).alias(n) for k, n in zip(key, key_names)], *cols)
     packed = F.struct(*[F.col(c) for c in ["seq"] + [c for c in cols if c != "seq"]])
     return keyed.groupBy(*key_names).agg(F.min(packed).alias("_first")).select(*key_names, "_first.*")
-
-
-def with_key_text(df: DataFrame, name: str, *cols: Column) -> DataFrame:
-    return df.withColumn(name, F.concat_ws("|", *[c.cast("string") for c in cols]))

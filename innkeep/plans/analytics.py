@@ -12,39 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import code
-from innkeep.operators.rows import once_per_seq
 from innkeep.plans.admission import AdmissionRun
 from innkeep.plans.billing import priced_stays
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables, load
 
-# Relative standard deviation of the distinct-count sketch; 5% is five sigmas away.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is at most this are counted exactly (true counts <= 100
-# estimate far below it at the sketch's error).
-EXACT_BELOW = 200
-
-
 def approx_distinct_guests(t: Tables) -> DataFrame:
-    """Distinct guests per hotel and check-in month: a sketch, exact for small groups.
+    """Distinct guests per hotel and check-in month, counted exactly for every group.
 
-    One HyperLogLog++ aggregate estimates every group.  Groups small enough to
-    need an exact answer are then counted exactly over their own rows only.
+    Guests are made distinct before the shuffle, so a month with one busy guest stays small.
     """
-    rows = once_per_seq(t["booking"]).select(
-        "hotel_id", F.trunc("check_in", "month").alias("month"), code("guest_id").alias("gid")
-    )
-    estimated = rows.groupBy("hotel_id", "month").agg(
-        F.approx_count_distinct("gid", DISTINCT_RSD).alias("estimate")
-    )
-    small = estimated.where(F.col("estimate") <= EXACT_BELOW).select("hotel_id", "month")
-    exact = (
-        rows.join(small, ["hotel_id", "month"], "left_semi")
-        .groupBy("hotel_id", "month").agg(F.countDistinct("gid").alias("exact"))
-    )
-    return estimated.join(exact, ["hotel_id", "month"], "left").select(
-        "hotel_id", "month", F.coalesce("exact", "estimate").cast("double").alias("guests_estimate")
-    )
+    rows = t["booking"].select("hotel_id", F.trunc("check_in", "month").alias("month"), code("guest_id").alias("gid"))
+    counted = rows.distinct().groupBy("hotel_id", "month").agg(F.count("gid").cast("double").alias("guests_estimate"))
+    return counted.select("hotel_id", "month", "guests_estimate")
 
 
 # Rank accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.

@@ -60,17 +60,17 @@ def test_accepted_rows_pass_the_room_audit(small_run, spark):
 
 
 # ---------------------------------------------------------------- edge cases
-# The rows below are made up for the tests: one hotel, three rooms, one guest.
+# The rows below are invented for the tests: one hotel, three rooms, one guest.
 
 D = dt.date
 
 
 def _tables(spark, bookings, parking=(), dining=()):
-    rooms = [(1, 101, 3, Decimal("37.50"), 0), (1, 102, 4, Decimal("55.00"), 0), (1, 103, 2, Decimal("30.00"), 0)]
+    rooms = [(1, 214, 5, Decimal("71.25"), 20), (1, 318, 6, Decimal("96.40"), 0), (1, 402, 2, Decimal("48.90"), 35)]
     ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     frames = {
         "room": spark.createDataFrame(rooms, SCHEMAS["room"]),
-        "guest": spark.createDataFrame([("G1", "Ada", "Lo", None)], SCHEMAS["guest"]),
+        "guest": spark.createDataFrame([("G1", "Ida", "Moss", None)], SCHEMAS["guest"]),
         "discount": spark.createDataFrame([], SCHEMAS["discount"]),
         "promotion": spark.createDataFrame([(D(2024, 9, 1), 5, "late summer")], SCHEMAS["promotion"]),
         "booking": spark.createDataFrame(
@@ -86,9 +86,9 @@ def _tables(spark, bookings, parking=(), dining=()):
 
 
 def test_chain_keeps_first_and_third(spark):
-    rows = [(1, "K1", 103, D(2024, 9, 1), D(2024, 9, 3), 2, None),
-            (2, "K2", 103, D(2024, 9, 3), D(2024, 9, 5), 2, None),
-            (3, "K3", 103, D(2024, 9, 5), D(2024, 9, 7), 2, None)]
+    rows = [(1, "K1", 402, D(2024, 9, 1), D(2024, 9, 3), 2, None),
+            (2, "K2", 402, D(2024, 9, 3), D(2024, 9, 5), 2, None),
+            (3, "K3", 402, D(2024, 9, 5), D(2024, 9, 7), 2, None)]
     t = _tables(spark, rows)
     got = {r.seq: r.reason for r in A.admit_booking_rows(t).verdicts.collect()}
     assert got == {1: None, 2: "room_taken", 3: None}
@@ -96,37 +96,37 @@ def test_chain_keeps_first_and_third(spark):
 
 
 def test_booking_reason_order(spark):
-    rows = [(1, "K1", 101, D(2024, 9, 1), D(2024, 9, 4), 3, None),
-            (2, "K2", 101, D(2024, 9, 1), D(2024, 9, 4), 4, None),   # more guests than beds
-            (3, "K3", 101, D(2024, 9, 5), None, 1, None),             # no check-out
-            (4, "K4", 101, D(2024, 9, 9), D(2024, 9, 9), 1, None),    # zero nights
-            (5, "K5", 101, D(2024, 9, 1), D(2024, 9, 4), 1, None),    # same key as K1
-            (6, "K1", 102, D(2024, 10, 1), D(2024, 10, 2), 1, None),  # same code as K1
-            (7, "K7", 109, D(2024, 9, 1), D(2024, 9, 2), 1, None),    # unknown room
-            (8, "K8", 101, D(2024, 9, 4), D(2024, 9, 6), 1, None),    # arrives on K1's departure day
-            (9, "K9", 102, D(2024, 9, 1), D(2024, 9, 2), 1, D(2024, 9, 2))]  # promotion not in calendar
+    rows = [(1, "K1", 214, D(2024, 9, 1), D(2024, 9, 4), 5, None),
+            (2, "K2", 214, D(2024, 9, 1), D(2024, 9, 4), 6, None),   # more guests than beds
+            (3, "K3", 214, D(2024, 9, 5), None, 1, None),             # no check-out
+            (4, "K4", 214, D(2024, 9, 9), D(2024, 9, 9), 1, None),    # zero nights
+            (5, "K5", 214, D(2024, 9, 1), D(2024, 9, 4), 1, None),    # same key as K1
+            (6, "K1", 318, D(2024, 10, 1), D(2024, 10, 2), 1, None),  # same code as K1
+            (7, "K7", 999, D(2024, 9, 1), D(2024, 9, 2), 1, None),    # unknown room
+            (8, "K8", 214, D(2024, 9, 4), D(2024, 9, 6), 1, None),    # arrives on K1's departure day
+            (9, "K9", 318, D(2024, 9, 1), D(2024, 9, 2), 1, D(2024, 9, 2))]  # promotion not in calendar
     got = {r.seq: r.reason for r in A.admit_booking_rows(_tables(spark, rows)).verdicts.collect()}
     assert got == {1: None, 2: "capacity", 3: "not_null", 4: "check", 5: "duplicate_key", 6: "duplicate_key",
                    7: "foreign_key", 8: "room_taken", 9: "foreign_key"}
 
 
 def test_table_gap_of_exactly_three_hours_clashes(spark):
-    bookings = [(1, "K1", 101, D(2024, 9, 17), D(2024, 9, 20), 2, None)]
-    dining = [(10, D(2024, 9, 18), "20:30", 1, "K1"), (11, D(2024, 9, 18), "17:30", 1, "K1"),
-              (12, D(2024, 9, 18), "17:29", 1, "K1"), (13, D(2024, 9, 18), "23:45", 2, "K1"),
-              (14, D(2024, 9, 19), "0:15", 2, "K1"), (15, D(2024, 9, 18), "tbd", 3, "K1"),
-              (16, D(2024, 9, 18), "20:30:00", 1, "K1")]
+    bookings = [(1, "T1", 318, D(2025, 5, 12), D(2025, 5, 16), 4, None)]
+    dining = [(50, D(2025, 5, 13), "19:10", 6, "T1"), (51, D(2025, 5, 13), "22:10", 6, "T1"),
+              (52, D(2025, 5, 13), "22:11", 6, "T1"), (53, D(2025, 5, 14), "23:20", 9, "T1"),
+              (54, D(2025, 5, 15), "0:40", 9, "T1"), (55, D(2025, 5, 14), "soon", 7, "T1"),
+              (56, D(2025, 5, 13), "19:10:00", 6, "T1")]
     t = _tables(spark, bookings, dining=dining)
     stays = A.stays_of(A.admit_booking_rows(t).accepted())
     got = {r.seq: r.reason for r in A.admit_dining_rows(t["dining"], stays).verdicts.collect()}
-    assert got == {10: None, 11: "table_taken", 12: None, 13: None, 14: None, 15: "bad_time", 16: "duplicate_key"}
+    assert got == {50: None, 51: "table_taken", 52: None, 53: None, 54: None, 55: "bad_time", 56: "duplicate_key"}
 
 
 def test_parking_inside_another_stay_is_taken(spark):
-    bookings = [(1, "K4", 101, D(2024, 9, 16), D(2024, 9, 21), 2, None),
-                (2, "K1", 102, D(2024, 9, 17), D(2024, 9, 18), 2, None)]
-    parking = [(10, 4, "K4", Decimal("27.00")), (11, 4, "K1", Decimal("30.00")), (12, 5, "K1", None)]
+    bookings = [(1, "P1", 402, D(2025, 2, 3), D(2025, 2, 14), 1, None),
+                (2, "P2", 214, D(2025, 2, 6), D(2025, 2, 9), 5, None)]
+    parking = [(70, 21, "P1", Decimal("8.60")), (71, 21, "P2", Decimal("12.15")), (72, 22, "P2", None)]
     t = _tables(spark, bookings, parking=parking)
     stays = A.stays_of(A.admit_booking_rows(t).accepted())
     got = {r.seq: r.reason for r in A.admit_parking_rows(t["parking"], stays).verdicts.collect()}
-    assert got == {10: None, 11: "spot_taken", 12: "null_rate"}
+    assert got == {70: None, 71: "spot_taken", 72: "null_rate"}
