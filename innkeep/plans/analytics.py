@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.functions.days import utc_day
 from innkeep.functions.text import code
 from innkeep.plans.admission import AdmissionRun
 from innkeep.plans.billing import priced_stays
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables, load
 
+
 def approx_distinct_guests(t: Tables) -> DataFrame:
     """Distinct guests per hotel and check-in month, counted exactly for every group.
 
@@ -65,41 +67,33 @@ def nightly_rate_fit(t: Tables) -> DataFrame:
 def occupancy_forecast(accepted: DataFrame, rooms: DataFrame, as_of: dt.date, horizon: int = 28) -> DataFrame:
     """Rooms expected to be occupied per hotel on each of the `horizon` nights after `as_of`.
 
-    Pickup model: for each hotel, `share(L)` is the fraction of its past
-    room-nights that were already booked L or more days ahead.  A future night L
-    days out with `on_books` rooms booked so far is forecast at on_books /
-    share(L), capped at the hotel's room count.
+    Additive pickup: a night L days out will have the rooms booked so far (`on_books`) plus those that the hotel
+    used to sell for one night in its last L days (`expected_pickup`), averaged over all nights since its first stay.
+    `demand_rooms` is that sum; `forecast_rooms` is the part of it that fits into the hotel.  Every hotel with rooms
+    has a row for every night, also with nothing booked.  Requests made after `as_of` are not looked at.
     """
     as_of_col = F.lit(as_of)
-    nights = accepted.select(
-        "hotel_id", F.to_date("requested_at").alias("asked"),
-        F.explode(F.sequence(F.col("check_in"), F.date_sub(F.col("check_out"), 1))).alias("night"),
-    ).withColumn("lead", F.datediff("night", "asked"))
-    history = nights.where(F.col("night") <= as_of_col).withColumn(
-        "lead_bucket", F.least(F.greatest(F.col("lead"), F.lit(0)), F.lit(horizon + 1))
-    )
-    per_lead = history.groupBy("hotel_id", "lead_bucket").agg(F.count(F.lit(1)).alias("n"))
-    ahead = Window.partitionBy("hotel_id").orderBy(F.col("lead_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy("hotel_id")
-    curve = per_lead.withColumn("share", F.sum("n").over(ahead) / F.sum("n").over(whole)).select(
-        "hotel_id", F.col("lead_bucket").alias("lead_days"), "share"
-    )
-    future = nights.where(
-        (F.col("night") > as_of_col) & (F.col("night") <= F.date_add(as_of_col, horizon)) & (F.col("asked") <= as_of_col)
-    )
-    on_books = future.groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("on_books")).withColumn(
-        "lead_days", F.datediff("night", as_of_col)
+    nights = accepted.withColumn("asked", utc_day("requested_at")).where(F.col("asked") <= as_of_col).select(
+        "hotel_id", "asked", F.explode(F.sequence(F.col("check_in"), F.date_sub(F.col("check_out"), 1))).alias("night"),
     )
+    past = nights.where(F.col("night") <= as_of_col)
+    lead = F.greatest(F.datediff("night", "asked"), F.lit(0))
+    sold_late = [F.count_if(lead < days).alias(f"_{days}") for days in range(1, horizon + 1)]
+    history = past.groupBy("hotel_id").agg((F.datediff(as_of_col, F.min("night")) + 1).alias("_nights"), *sold_late)
+    ahead = F.array(*[F.struct(F.lit(days).alias("lead_days"), (F.coalesce(F.col(f"_{days}") / F.col("_nights"), F.lit(0.0))).alias("pickup"))
+                      for days in range(1, horizon + 1)])
     totals = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms_total"))
-    raw = F.when(F.col("share") > 0, F.col("on_books") / F.col("share")).otherwise(F.col("on_books"))
-    return (
-        on_books.join(curve, ["hotel_id", "lead_days"], "left").join(totals, "hotel_id", "left")
-        .select(
-            "hotel_id", "night", "lead_days", "on_books", F.col("share").alias("pickup_share"),
-            F.least(raw, F.col("rooms_total").cast("double")).alias("forecast_rooms"), "rooms_total",
-        )
+    grid = totals.join(history, "hotel_id", "left").select("hotel_id", "rooms_total", F.inline(ahead)).withColumn(
+        "night", F.date_add(as_of_col, F.col("lead_days"))
+    )
+    future = nights.where((F.col("night") > as_of_col) & (F.col("night") <= F.date_add(as_of_col, horizon)))
+    on_books = future.groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("_booked"))
+    booked = F.coalesce("_booked", F.lit(0))
+    demand = booked + F.col("pickup")
+    return grid.join(on_books, ["hotel_id", "night"], "left").select(
+        "hotel_id", "night", "lead_days", booked.alias("on_books"), F.col("pickup").alias("expected_pickup"),
+        demand.alias("demand_rooms"), F.least(demand, F.col("rooms_total").cast("double")).alias("forecast_rooms"),
+        "rooms_total",
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from innkeep.functions.days import utc_day
 from innkeep.functions.money import from_cents, money
 from innkeep.functions.text import code
 from innkeep.plans.billing import (
@@ -288,7 +289,7 @@ def booking_lead_time_by_hotel_month(t: Tables) -> DataFrame:
     days bounded by the calendar, so a hotel-month of any size stays small.
     """
     stays = priced_stays(t, ["requested_at"]).withColumn(
-        "lead_days", F.datediff("check_in", F.to_date("requested_at"))
+        "lead_days", F.datediff("check_in", utc_day("requested_at"))
     )
     return stays.groupBy("hotel_id", F.trunc("check_in", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"),

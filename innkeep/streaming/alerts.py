@@ -18,7 +18,7 @@ from innkeep.functions.text import code
 from innkeep.operators.intervals import DAY_BUCKET, overlaps
 from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.sources.tables import Tables, load
-from innkeep.streaming.common import StreamRoot, feed_stream, run_available
+from innkeep.streaming.common import StreamRoot, feed_stream
 
 ROW_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("booking_code", T.StringType()),
@@ -57,23 +57,24 @@ def clashing(left: DataFrame, right: DataFrame) -> DataFrame:
 def stream_room_conflict_alerts(static: Tables, root: StreamRoot, folder: str,
                                 files_per_trigger: int | None = None) -> DataFrame:
     spark = static.spark
-    seen = root.log("booking_rows", ROW_SCHEMA)
-    alerts = root.log("room_alerts", ROW_SCHEMA)
+    stored = root.tables("room_alerts", {"seen": ROW_SCHEMA, "alerts": ROW_SCHEMA})
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
+        if stored.committed(batch_id):
+            return
         rows = once_per_seq(batch).where(F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
-        new = materialise(rows.select(*ROW_SCHEMA.fieldNames()).join(seen.read().select("seq"), "seq", "left_anti"))
+        before = stored.read("seen")
+        new = materialise(rows.select(*ROW_SCHEMA.fieldNames()).join(before.select("seq"), "seq", "left_anti"))
         if new.isEmpty():
             return
-        seen.append(new, batch_id)
-        history = seen.read().dropDuplicates(["seq"])
-        raised = clashing(new, history).unionByName(clashing(history, new)).dropDuplicates(["seq"])
-        fresh = raised.join(alerts.read().select("seq"), "seq", "left_anti")
-        alerts.append(fresh, batch_id)
+        of_new = clashing(new, before).unionByName(clashing(new, new)).dropDuplicates(["seq"])
+        raised = materialise(of_new.unionByName(clashing(before, new)))
+        fresh = raised.join(stored.read("alerts").select("seq"), "seq", "left_anti")
+        stored.write(batch_id, {"seen": new, "alerts": fresh})
 
     stream = feed_stream(spark, folder, "booking", files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(alert_batch), root.checkpoint("room_alerts"))
-    return alerts.read_once(["seq"])
+    root.run(stream.writeStream.foreachBatch(alert_batch), "room_alerts")
+    return stored.read("alerts")
 
 
 def stream_room_conflict_alerts_job(spark: SparkSession, base: str, root: str | None = None,

@@ -4,11 +4,10 @@
   Redelivered copies are dropped by Spark's streaming de-duplication, keyed by
   feed and seq, so a micro-batch holds only requests not seen before and never
   compares itself with the stored history.  Each micro-batch stores its new
-  rows, then re-prices only the stays whose booking codes it touched, from
+  rows and re-prices only the stays whose booking codes it touched, from
   every stored row of those codes, and appends the new amounts to a versioned
-  balance log.  A parking or dining row that arrives before its booking is
-  priced when the booking arrives.  A replayed micro-batch stores identical
-  copies again, which pricing reads once per seq.
+  balance table.  A parking or dining row that arrives before its booking is
+  priced when the booking arrives.
 * Payroll balances: the two shift streams are de-duplicated by Spark's
   streaming state and aggregated per holder and role in update mode; the
   current aggregates are added to the stored salaries when read.
@@ -27,7 +26,7 @@ from innkeep.plans.billing import booking_total_columns, booking_totals
 from innkeep.plans.payroll import PAID_HOURS, ROLE_OF_FEED
 from innkeep.schema import MONEY, SCHEMAS
 from innkeep.sources.tables import Tables, load
-from innkeep.streaming.common import StreamRoot, feed_stream, run_available
+from innkeep.streaming.common import StreamRoot, feed_stream
 
 CHARGE_FEEDS = ("booking", "parking", "dining")
 BALANCE_SCHEMA = T.StructType([
@@ -51,22 +50,19 @@ def charge_stream(spark: SparkSession, folder: str, files_per_trigger: int | Non
 def stream_booking_balances(static: Tables, root: StreamRoot, folder: str,
                             files_per_trigger: int | None = None) -> DataFrame:
     spark = static.spark
-    raw = {feed: root.log(f"{feed}_rows", SCHEMAS[feed]) for feed in CHARGE_FEEDS}
-    balances = root.log("booking_balances", BALANCE_SCHEMA)
+    stored = root.tables("booking_balances", {**{feed: SCHEMAS[feed] for feed in CHARGE_FEEDS}, "balances": BALANCE_SCHEMA})
 
     def price_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = None
-        for feed in CHARGE_FEEDS:
-            new = batch.where(F.col("feed") == feed).select(*SCHEMAS[feed].fieldNames())
-            raw[feed].append(new, batch_id)
-            codes = new.select(code("booking_code").alias("code"))
-            touched = codes if touched is None else touched.unionByName(codes)
-        touched = materialise(touched.distinct())
+        batch = materialise(batch)  # Spark keeps the state behind a micro-batch only if all of it is read
+        if stored.committed(batch_id):
+            return
+        touched = materialise(batch.select(code("booking_code").alias("code")).distinct())
         if touched.isEmpty():
             return
+        new = {f: batch.where(F.col("feed") == f).select(*SCHEMAS[f].fieldNames()) for f in CHARGE_FEEDS}
         current = {
-            feed: raw[feed].read().join(touched, code("booking_code") == F.col("code"), "left_semi")
-            for feed in CHARGE_FEEDS
+            f: stored.read(f).unionByName(new[f]).join(touched, code("booking_code") == F.col("code"), "left_semi")
+            for f in CHARGE_FEEDS
         }
         priced = booking_total_columns(booking_totals(static.with_tables(**current))).withColumn(
             "code", code("booking_code")
@@ -75,11 +71,11 @@ def stream_booking_balances(static: Tables, root: StreamRoot, folder: str,
             "code", "seq", "booking_code", "room_charge", "parking_charge", "dining_charge", "total",
             F.col("seq").isNotNull().alias("priced"), F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        balances.append(out, batch_id)
+        stored.write(batch_id, {**new, "balances": out})
 
     requests = charge_stream(spark, folder, files_per_trigger).dropDuplicates(["feed", "seq"])
-    run_available(requests.writeStream.foreachBatch(price_batch), root.checkpoint("booking_balances"))
-    return balances.latest(["code"]).where(F.col("priced")).select(
+    root.run(requests.writeStream.foreachBatch(price_batch), "booking_balances")
+    return stored.latest("balances", ["code"]).where(F.col("priced")).select(
         "seq", "booking_code", "room_charge", "parking_charge", "dining_charge", "total"
     )
 
@@ -104,7 +100,7 @@ def shift_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
 def stream_payroll_balances(static: Tables, root: StreamRoot, folder: str,
                             files_per_trigger: int | None = None) -> DataFrame:
     spark = static.spark
-    aggregates = root.log("payroll_aggregates", AGG_SCHEMA)
+    stored = root.tables("payroll", {"aggregates": AGG_SCHEMA})
     per_holder = (
         shift_stream(spark, folder, files_per_trigger)
         .dropDuplicates(["feed", "seq"])
@@ -114,10 +110,12 @@ def stream_payroll_balances(static: Tables, root: StreamRoot, folder: str,
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        aggregates.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        rows = materialise(batch)  # read in full also on a replay, for the state behind it
+        if not stored.committed(batch_id):
+            stored.write(batch_id, {"aggregates": rows.withColumn("batch_id", F.lit(batch_id).cast("long"))})
 
-    run_available(per_holder.writeStream.outputMode("update").foreachBatch(upsert), root.checkpoint("payroll"))
-    current = aggregates.latest(["eid", "role"])
+    root.run(per_holder.writeStream.outputMode("update").foreachBatch(upsert), "payroll")
+    current = stored.latest("aggregates", ["eid", "role"])
     staff = static["staff_role"].where(F.col("role").isin(*ROLE_OF_FEED.values())).withColumn(
         "eid", code("employee_id")
     )

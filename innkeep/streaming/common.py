@@ -1,21 +1,22 @@
-"""Stream sources, per-batch logs and the run loop shared by the streaming jobs.
+"""Stream sources, per-batch tables and the run loop shared by the streaming jobs.
 
 Feeds are read with Structured Streaming's file source.  Results are kept in
-append-only logs: each micro-batch writes its rows into a new folder, and
-readers take every folder.  A replayed micro-batch either finds its requests
-already judged (and writes nothing) or writes rows identical to the first
-attempt, which readers drop as duplicates; files of a failed write stay in
-hidden temporary folders that readers skip.  Restarting a query with the same
-checkpoint folder resumes after the last committed micro-batch.
+tables that grow by one folder per micro-batch attempt.  An attempt counts only
+once its commit row is written, which happens after all of its tables are: a
+query that stops anywhere inside a micro-batch leaves folders that no reader
+takes, and the replay starts from the same history as the first attempt.
+Restarting a query with the same root resumes after the last committed
+micro-batch.  Query checkpoints lie under that root too, because micro-batch
+numbers start again with a new checkpoint.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from innkeep.schema import SCHEMAS
 from innkeep.session import new_run_id, store_root
@@ -44,46 +45,65 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 class StreamRoot:
-    """Folders of one streaming job: logs and query checkpoints under one root."""
+    """Folders of one streaming job: its tables and query checkpoints under one root.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    `trigger` is passed to `DataStreamWriter.trigger`.  The default works off the input that is there and returns;
+    with `{"processingTime": "1 minute"}` the query keeps running until it is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, trigger: dict | None = None):
         self.spark = spark
         self.root = (root or f"{store_root(spark)}/streams/{new_run_id()}").rstrip("/")
+        self.trigger = trigger or {"availableNow": True}
 
-    def log(self, name: str, schema: StructType) -> "BatchLog":
-        return BatchLog(self.spark, f"{self.root}/{name}", schema)
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
-
-
-class BatchLog:
-    """An append-only table written one micro-batch at a time."""
+    def tables(self, query: str, schemas: dict[str, StructType]) -> "BatchTables":
+        return BatchTables(self.spark, f"{self.root}/{query}", schemas)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        if not _is_folder(spark, path):
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{path}/batch=init")
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/batch={batch_id}-{uuid.uuid4().hex}")
+    def run(self, writer, query: str) -> None:
+        """Starts a query and waits until it ends."""
+        started = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{query}").trigger(**self.trigger).start()
+        started.awaitTermination()
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
 
-    def read_once(self, key: list[str]) -> DataFrame:
-        return self.read().dropDuplicates(key)
+COMMITS = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
 
-    def latest(self, key: list[str], version: str = "batch_id") -> DataFrame:
-        """The row with the highest `version` per key (replayed copies are identical)."""
-        rows = self.read().dropDuplicates([*key, version])
-        newest = Window.partitionBy(*key).orderBy(F.col(version).desc())
-        return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
 
+class BatchTables:
+    """The tables that one streaming query writes, all of them or none per micro-batch."""
 
-def run_available(stream_writer, checkpoint: str) -> None:
-    """Runs a streaming query over all input available now, then returns."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, StructType]):
+        self.spark = spark
+        self.path = path
+        self.schemas = schemas
+        for name, schema in {**schemas, "commits": COMMITS}.items():
+            if not _is_folder(spark, f"{path}/{name}"):
+                spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{name}/part=none")
+
+    def committed(self, batch_id: int) -> bool:
+        """Whether this micro-batch is stored; its replay then has nothing to do."""
+        return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
+
+    def write(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
+        """Stores the rows of a micro-batch.  `frames` may build on `read`: they don't see their own rows."""
+        attempt = f"a{uuid.uuid4().hex}"
+        for name, df in frames.items():
+            self._store(df.select(*self.schemas[name].fieldNames()), name, attempt)
+        self._store(self.spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1), "commits", attempt)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of all committed micro-batches.  Only their folder names pass through the Spark driver."""
+        parts = ["none", *[r.attempt for r in self._commits().collect()]]
+        reader = self.spark.read.schema(self.schemas[name]).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{self.path}/{name}/part={part}" for part in parts])
+
+    def latest(self, name: str, key: list[str], version: str = "batch_id") -> DataFrame:
+        """The row with the highest `version` per key."""
+        columns = self.schemas[name].fieldNames()
+        newest = F.max_by(F.struct(*columns), F.col(version)).alias("_row")
+        return self.read(name).groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(newest).select("_row.*")
+
+    def _store(self, df: DataFrame, name: str, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.path}/{name}/part={attempt}")
+
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema(COMMITS).option("recursiveFileLookup", "true").parquet(f"{self.path}/commits")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innkeep.streaming.common import StreamRoot, feed_stream, run_available
+from innkeep.operators.rows import materialise
+from innkeep.streaming.common import StreamRoot, feed_stream
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("hotel_id", T.LongType()), T.StructField("hour", T.TimestampType()),
@@ -30,7 +31,7 @@ def request_hour(ts: str) -> Column:
 
 def stream_hourly_request_counts(spark: SparkSession, folder: str, root: StreamRoot,
                                  files_per_trigger: int | None = None) -> DataFrame:
-    counts = root.log("hourly_counts", COUNT_SCHEMA)
+    stored = root.tables("hourly_counts", {"counts": COUNT_SCHEMA})
     hourly = (
         feed_stream(spark, folder, "booking", files_per_trigger)
         .dropDuplicates(["seq"])
@@ -39,10 +40,12 @@ def stream_hourly_request_counts(spark: SparkSession, folder: str, root: StreamR
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        counts.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        rows = materialise(batch)  # read in full also on a replay, for the state behind it
+        if not stored.committed(batch_id):
+            stored.write(batch_id, {"counts": rows.withColumn("batch_id", F.lit(batch_id).cast("long"))})
 
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(upsert), root.checkpoint("hourly_counts"))
-    return counts.latest(["hotel_id", "hour"]).select("hotel_id", "hour", "requests", "guests")
+    root.run(hourly.writeStream.outputMode("update").foreachBatch(upsert), "hourly_counts")
+    return stored.latest("counts", ["hotel_id", "hour"]).select("hotel_id", "hour", "requests", "guests")
 
 
 def stream_hourly_request_counts_watermarked(spark: SparkSession, folder: str, root: StreamRoot,
@@ -57,8 +60,7 @@ def stream_hourly_request_counts_watermarked(spark: SparkSession, folder: str, r
         .select("hotel_id", F.col("w.start").alias("hour"), "requests", "guests")
     )
     path = f"{root.root}/hourly_closed"
-    run_available(hourly.writeStream.outputMode("append").format("parquet").option("path", path),
-                  root.checkpoint("hourly_closed"))
+    root.run(hourly.writeStream.outputMode("append").format("parquet").option("path", path), "hourly_closed")
     return spark.read.schema(hourly.schema).parquet(path)
 
 

@@ -1,9 +1,9 @@
 """Admission as streams: each micro-batch is judged against everything accepted so far.
 
-The micro-batch function drops requests already judged (redelivered copies and
-replays), runs the batch admission of `plans.admission` with the accepted rows
-as initial state, and appends verdicts, accepted rows and rejected rows to their
-logs.  When micro-batches arrive in seq order the verdicts equal the batch
+The micro-batch function drops requests already judged (redelivered copies), runs
+the batch admission of `plans.admission` with the accepted rows as initial state,
+and stores verdicts, accepted rows and rejected rows together: after a stop inside
+a micro-batch either all of them are there or none.  When micro-batches arrive in seq order the verdicts equal the batch
 admission over the whole feed.
 """
 
@@ -18,7 +18,7 @@ from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.plans import admission as A
 from innkeep.schema import SCHEMAS
 from innkeep.sources.tables import Tables, load
-from innkeep.streaming.common import StreamRoot, feed_stream, run_available
+from innkeep.streaming.common import StreamRoot, feed_stream
 
 VERDICT_FIELDS = [T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                   T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType()),
@@ -72,31 +72,32 @@ def stream_admission(static: Tables, feed: str, root: StreamRoot, source_folder:
     """Runs the admission stream of one feed over all available input; returns its verdicts."""
     spark = static.spark
     key_col = A.FEED_KEY_COLUMN[feed]
-    verdicts = root.log(f"{feed}_verdicts", T.StructType(VERDICT_FIELDS))
-    state = root.log(f"{feed}_accepted_state", _state_schema(feed, _state_template(feed, static, stays)))
-    accepted_rows = root.log(f"{feed}_accepted", SCHEMAS[feed])
-    rejected_schema = T.StructType(SCHEMAS[feed].fields + [T.StructField("reason", T.StringType())])
-    rejected_rows = root.log(f"{feed}_rejected", rejected_schema)
+    stored = root.tables(f"{feed}_admission", {
+        "verdicts": T.StructType(VERDICT_FIELDS),
+        "state": _state_schema(feed, _state_template(feed, static, stays)),
+        "accepted": SCHEMAS[feed],
+        "rejected": T.StructType(SCHEMAS[feed].fields + [T.StructField("reason", T.StringType())]),
+    })
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = verdicts.read().select("seq")
-        new = materialise(once_per_seq(batch).join(judged, "seq", "left_anti"))
+        if stored.committed(batch_id):
+            return
+        new = materialise(once_per_seq(batch).join(stored.read("verdicts").select("seq"), "seq", "left_anti"))
         if new.isEmpty():
             return
-        result = _admit(feed, static, new, state.read(), stays)
+        result = _admit(feed, static, new, stored.read("state"), stays)
         out = materialise(result.verdicts)
-        verdicts.append(
-            new.select("seq", F.col(key_col).alias("key")).join(out, "seq").withColumn("batch_id", F.lit(batch_id)),
-            batch_id,
-        )
-        state.append(result.requests.join(out.where(F.col("accepted")), "seq", "left_semi"), batch_id)
         judged_rows = new.join(out, "seq")
-        accepted_rows.append(judged_rows.where(F.col("accepted")), batch_id)
-        rejected_rows.append(judged_rows.where(~F.col("accepted")), batch_id)
+        stored.write(batch_id, {
+            "verdicts": judged_rows.withColumn("key", F.col(key_col)).withColumn("batch_id", F.lit(batch_id).cast("long")),
+            "state": result.requests.join(out.where(F.col("accepted")), "seq", "left_semi"),
+            "accepted": judged_rows.where(F.col("accepted")),
+            "rejected": judged_rows.where(~F.col("accepted")),
+        })
 
     stream = feed_stream(spark, source_folder, feed, files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(judge_batch), root.checkpoint(f"{feed}_admission"))
-    return verdicts.read_once(["seq"]).select("seq", F.col("key").alias(key_col), "accepted", "reason")
+    root.run(stream.writeStream.foreachBatch(judge_batch), f"{feed}_admission")
+    return stored.read("verdicts").select("seq", F.col("key").alias(key_col), "accepted", "reason")
 
 
 def batch_stays(static: Tables, store) -> DataFrame:

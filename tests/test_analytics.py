@@ -1,5 +1,6 @@
 """Estimates against exact answers computed by DuckDB on the same tables."""
 
+import datetime as dt
 import math
 import os
 
@@ -15,18 +16,13 @@ def base(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-def test_distinct_guests_within_error_and_exact_when_small(spark, base):
+def test_distinct_guests_are_exact(spark, base):
     got = {(r.hotel_id, r.month): r.guests_estimate
            for r in analytics.approx_distinct_guests(load(spark, base)).collect()}
     exact = dict(((h, m), n) for h, m, n in duck(base, """
         SELECT hotel_id, CAST(date_trunc('month', check_in) AS DATE), count(DISTINCT rtrim(guest_id))
         FROM booking GROUP BY 1, 2""").values)
-    assert set(got) == set(exact)
-    for key, n in exact.items():
-        if n <= 100:
-            assert got[key] == n
-        else:
-            assert abs(got[key] - n) <= 0.05 * n
+    assert got == exact
 
 
 def test_stay_length_quantiles_within_rank_error(spark, base):
@@ -59,15 +55,29 @@ def test_rate_fit_matches_least_squares(spark, base):
             assert math.isclose(r.per_bed, b, rel_tol=1e-6) and math.isclose(r.intercept, a, rel_tol=1e-6)
 
 
-def test_occupancy_forecast_stays_within_capacity(spark, data_root, tmp_path):
-    from innkeep.sources.snapshots import SnapshotStore
-    import datetime as dt
+def test_occupancy_forecast_adds_late_sales_to_the_books(spark):
+    # Hotels, requests and stays are made up for this test.
+    def at(day, hour=12):
+        return dt.datetime(2031, *day, hour, tzinfo=dt.timezone.utc)
 
-    base = os.path.join(data_root, "sf0.01")
-    df = analytics.occupancy_forecast_job(spark, base, as_of=dt.date(2025, 6, 1),
-                                          store=SnapshotStore(spark, root=str(tmp_path)))
-    rows = df.collect()
-    assert rows
-    for r in rows:
-        assert 1 <= r.lead_days <= 28
-        assert r.on_books <= r.forecast_rooms <= r.rooms_total
+    stays = [
+        (7, at((2, 20)), dt.date(2031, 3, 1), dt.date(2031, 3, 3)),   # sold 9 and 10 days ahead
+        (7, at((3, 4)), dt.date(2031, 3, 5), dt.date(2031, 3, 6)),    # sold 1 day ahead
+        (7, at((3, 8)), dt.date(2031, 3, 8), dt.date(2031, 3, 9)),    # sold on the day
+        (7, at((3, 10), 23), dt.date(2031, 3, 12), dt.date(2031, 3, 13)),
+        (7, at((3, 11), 0), dt.date(2031, 3, 11), dt.date(2031, 3, 12)),  # not known yet on March 10
+    ]
+    accepted = spark.createDataFrame(stays, "hotel_id long, requested_at timestamp, check_in date, check_out date")
+    rooms = spark.createDataFrame([(7, 1), (8, 1), (8, 2)], "hotel_id long, room_no int")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = analytics.occupancy_forecast(accepted, rooms, dt.date(2031, 3, 10), horizon=3).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    got = {(r.hotel_id, r.night.day): (r.on_books, round(r.demand_rooms, 6), round(r.forecast_rooms, 6)) for r in rows}
+    # Ten nights of history: one room-night was sold on the day, two less than two days ahead.
+    assert got == {
+        (7, 11): (0, 0.1, 0.1), (7, 12): (1, 1.2, 1.0), (7, 13): (0, 0.2, 0.2),
+        (8, 11): (0, 0.0, 0.0), (8, 12): (0, 0.0, 0.0), (8, 13): (0, 0.0, 0.0),
+    }

@@ -4,15 +4,18 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import types as T
 
 from innkeep.plans import admission as A
 from innkeep.plans.audits import room_conflicts
 from innkeep.plans.billing import booking_total_columns, booking_totals
 from innkeep.plans.payroll import cleaning_pay, reception_pay
+from innkeep.schema import SCHEMAS
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import load
 from innkeep.streaming import alerts, balances, counts, streamed_admission
-from innkeep.streaming.common import StreamRoot
+from innkeep.streaming.common import BatchTables, StreamRoot
 
 FEEDS = ("booking", "parking", "dining", "reception_shift", "cleaning_shift")
 STATIC = ("employee", "staff_role", "discount", "guest", "room", "promotion")
@@ -128,6 +131,54 @@ def test_hourly_counts_count_each_request_once(spark, small, tmp_path):
     assert sum(r.requests for r in got.collect()) == len(n_seq)
 
 
-def test_stream_root_keeps_logs_apart(spark, tmp_path):
-    root = StreamRoot(spark, str(tmp_path / "r"))
-    assert root.checkpoint("a") != root.checkpoint("b")
+class Stopped(Exception):
+    pass
+
+
+def _stop_once_after_each_write(monkeypatch) -> set:
+    """Makes a query stop right after it has written each of its tables for the first time."""
+    stopped, store = set(), BatchTables._store
+
+    def stopping(self, df, name, attempt):
+        store(self, df, name, attempt)
+        if (self.path, name) not in stopped:
+            stopped.add((self.path, name))
+            raise Stopped(name)
+
+    monkeypatch.setattr(BatchTables, "_store", stopping)
+    return stopped
+
+
+def _restart_until_done(job, attempts: int):
+    for _ in range(attempts):
+        try:
+            return job()
+        except StreamingQueryException as e:
+            assert "Stopped" in str(e)
+    raise AssertionError("the stream never ended")
+
+
+@pytest.mark.parametrize("job, tables", [
+    (streamed_admission.stream_booking_admission_job, 5),
+    (streamed_admission.stream_shift_admission_job, 10),
+    (streamed_admission.stream_extras_admission_job, 10),
+    (alerts.stream_room_conflict_alerts_job, 3),
+    (balances.stream_booking_balances_job, 5),
+    (balances.stream_payroll_balances_job, 2),
+    (counts.stream_hourly_request_counts_job, 2),
+])
+def test_a_stop_inside_a_micro_batch_loses_and_repeats_nothing(spark, small, tmp_path, monkeypatch, job, tables):
+    source, root = str(tmp_path / "src"), str(tmp_path / "s")
+    _split_feeds(small, source, 2)
+    expected = sorted(map(str, job(spark, source, root=str(tmp_path / "whole"), files_per_trigger=1).collect()))
+    stopped = _stop_once_after_each_write(monkeypatch)
+    got = _restart_until_done(lambda: job(spark, source, root=root, files_per_trigger=1), tables + 1)
+    assert len(stopped) == tables
+    assert sorted(map(str, got.collect())) == expected
+    for feed in FEEDS:
+        if os.path.isdir(f"{root}/{feed}_admission"):
+            stored = StreamRoot(spark, root).tables(f"{feed}_admission", {
+                "accepted": SCHEMAS[feed], "rejected": SCHEMAS[feed], "verdicts": T.StructType(streamed_admission.VERDICT_FIELDS)})
+            verdicts = stored.read("verdicts")
+            for name, kept in (("accepted", verdicts.accepted), ("rejected", ~verdicts.accepted)):
+                assert _rows(stored.read(name), ["seq"]) == _rows(verdicts.where(kept), ["seq"])
