@@ -1,6 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on toxic text.
+There are two zstandard dictionaries: one trained on ordinary text, and one that adds the
+words for which toxic documents give clear evidence, however rare their language is.
 Both compressors share what ordinary text holds; the toxic one also knows the segments
 that keep coming back in toxic text only.  Each window of a text is compressed with
 both.  A window that the toxic dictionary makes shorter speaks for toxicity.  Abuse is
@@ -14,6 +15,7 @@ dictionaries in use have not seen.
 
 from __future__ import annotations
 
+import math
 import sys
 import zlib
 from collections import Counter
@@ -30,7 +32,8 @@ from innkeep.llm.words import PerWord, Words, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
 TOXIC_ROWS, ORDINARY_ROWS = 1000, 3000  # bound of the labelled sample
-ORDINARY_BYTES, TOXIC_BYTES = 65_536, 16_384
+ORDINARY_BYTES = 65_536
+EVIDENCE = 15.0  # log-likelihood ratio of a toxic word; chance alone gives it to one word in 10,000
 FOLDS = 3
 _GAINS = (1, 2, 3, 5, 8)
 
@@ -51,25 +54,33 @@ def _dictionary(samples: list[str], size: int) -> str:
     return content.decode(errors="ignore")
 
 
+def evidence(toxic: int, toxic_docs: int, ordinary: int, ordinary_docs: int) -> float:
+    """Log-likelihood ratio (G squared) that a word found in so many documents of each kind prefers one of them."""
+    found, docs = toxic + ordinary, toxic_docs + ordinary_docs
+    cells = (
+        (toxic, found, toxic_docs), (ordinary, found, ordinary_docs),
+        (toxic_docs - toxic, docs - found, toxic_docs), (ordinary_docs - ordinary, docs - found, ordinary_docs),
+    )
+    return 2 * sum(n * math.log(n * docs / (row * column)) for n, row, column in cells if n)
+
+
 def train_dictionaries(toxic: list[set[str]], ordinary: list[set[str]]) -> tuple[str, str]:
     """(ordinary, toxic) dictionaries from the distinct words of each document.
 
-    The toxic one is trained on words found in several toxic documents and at least
-    eight times as often there as in ordinary ones.
+    The toxic one holds all words that are at least eight times as frequent in toxic
+    documents as in ordinary ones, if that is more than chance.
     """
     in_toxic, in_ordinary = Counter(w for d in toxic for w in d), Counter(w for d in ordinary for w in d)
-    least = max(4, round(0.025 * len(toxic)))
 
     def marks(word: str) -> bool:
         ratio = (in_toxic[word] + 0.5) / (len(toxic) + 1) / ((in_ordinary[word] + 0.5) / (len(ordinary) + 1))
         return ratio >= 8
 
-    abuse = {w for w, n in in_toxic.items() if n >= least and marks(w)}
+    abuse = {w for w, n in in_toxic.items() if marks(w) and evidence(n, len(toxic), in_ordinary[w], len(ordinary)) >= EVIDENCE}
     common = {w for w, n in in_ordinary.items() if n >= 2 and not marks(w)}
     plain = _dictionary([" ".join(sorted(d & common)) for d in ordinary], ORDINARY_BYTES)
-    trained = _dictionary([" ".join(sorted(d & abuse)) for d in toxic], TOXIC_BYTES)
-    # Training cuts segments anywhere; with spaces around it, each word can be matched whole.
-    return plain, " ".join(["", *sorted(w for w in abuse if w in trained), ""])
+    # Training would cut segments anywhere and leave out rare words; with spaces around it, each word can be matched whole.
+    return plain, " ".join(["", *sorted(abuse), ""])
 
 
 def _wide(text: str) -> bytes:

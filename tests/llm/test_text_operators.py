@@ -207,13 +207,25 @@ def test_ordinal_grades():
     assert (np.searchsorted(model["cuts"], score) == grade).mean() > 0.95
 
 
+def test_rare_abuse_enters_the_dictionary():
+    # Invented words: one stands in 8 of 400 toxic documents and nowhere else, one is as rare but found in both kinds.
+    toxic = [{"common", f"t{i}"} | ({"rareslur", "neutral"} if i < 8 else set()) for i in range(400)]
+    ordinary = [{"common", f"o{i}"} | ({"neutral"} if i < 60 else set()) for i in range(3000)]
+    assert toxicity.train_dictionaries(toxic, ordinary)[1].split() == ["rareslur"]
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     from innkeep.llm.queries import grade_documents, score_toxicity
 
     base = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet")
-    toxic = score_toxicity(spark, base).join(labels, "doc_id").where("held_out").select("toxic", "predicted").collect()
+    langs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
+    scored = score_toxicity(spark, base).join(labels, "doc_id").join(langs, "doc_id")
+    toxic = scored.where("held_out").select("toxic", "predicted", "lang").collect()
     assert sum(r.toxic == r.predicted for r in toxic) / len(toxic) > 0.95
+    for lang in ("en", "de", "fr", "es"):
+        found = [r.predicted for r in toxic if r.toxic and r.lang == lang]
+        assert sum(found) / len(found) > 0.8, lang
     junk = grade_documents(spark, base).join(labels, "doc_id").where("held_out").select("quality", "kept").collect()
     assert sum(r.quality == r.kept for r in junk) / len(junk) > 0.97
 
