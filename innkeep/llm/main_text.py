@@ -1,17 +1,19 @@
 """Main text of web pages by composite text density.
 
 Every node of a page gets its characters per tag, lowered where much of its text are
-links.  The block whose children add up to the highest density holds the article.  The
-least density on the way from there up to the body is the threshold: along that way,
-neighbouring nodes at least as dense belong to the article too.  Elements that never
-hold article text (menus, forms, scripts and the like, by tag or by class and id) are
-left out before.
+links.  The block whose children add up to the highest density lies in the article.  All
+text of the article or main element around it is kept.  The least density on the way from
+there up to the body is the threshold: along that way, neighbouring blocks at least as
+dense belong to the article too.  On pages without such an element, neighbours are only
+left out if they are also mostly links.  Elements that never hold article text (menus,
+forms, scripts and the like, by tag or by class and id) are left out before.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -148,8 +150,27 @@ def _is_block(part: _Node | str) -> bool:
     return isinstance(part, _Node) and part.tag not in INLINE
 
 
-def _blocks(start: _Node, way: set[int], threshold: float) -> list[str]:
-    """Texts of block elements in page order; on the way to the densest node, only of dense neighbours."""
+def _mostly_links(parts: list[_Node | str]) -> bool:
+    chars = sum(len("".join(x.split())) if isinstance(x, str) else x.chars for x in parts)
+    return 2 * sum(x.link_chars for x in parts if isinstance(x, _Node)) > chars
+
+
+def _beside(node: _Node, way: set[int], belongs: Callable[[_Node], bool]) -> list[_Node | str]:
+    """Parts of a node on the way to the article: the way, blocks that belong to it, and lines of text that are not mostly links."""
+    kept, line = [], []
+    for part in node.parts:
+        if id(part) in way or _is_block(part):
+            kept += [] if _mostly_links(line) else line
+            line = []
+            if id(part) in way or belongs(part):
+                kept.append(part)
+        else:
+            line.append(part)
+    return kept + ([] if _mostly_links(line) else line)
+
+
+def _blocks(start: _Node, way: set[int], belongs: Callable[[_Node], bool]) -> list[str]:
+    """Texts of block elements in page order; on the way to the article, only of neighbours that belong to it."""
     blocks, text = [], []
 
     def flush() -> None:
@@ -165,9 +186,7 @@ def _blocks(start: _Node, way: set[int], threshold: float) -> list[str]:
         elif isinstance(part, str):
             text.append(part)
         else:
-            inside = part.parts
-            if id(part) in way:
-                inside = [x for x in inside if isinstance(x, _Node) and (id(x) in way or x.density >= threshold)]
+            inside = _beside(part, way, belongs) if id(part) in way else part.parts
             if part.tag in INLINE:
                 gap = [" "] if part.tag in ("br", "td", "th") else []
                 todo += [*gap, *reversed(inside)]
@@ -186,13 +205,17 @@ def extract(html: str | None) -> str:
     tree = _Tree(html or "")
     _measure(tree.nodes)
     best = max(filter(_is_block, tree.nodes), key=lambda n: n.total)
-    way, node = [], best.parent
-    while node:
-        way.append(node)
-        node = node.parent
-    threshold = min((n.density for n in [best, *way]), default=0.0)
-    keep = {id(n) for n in way}
-    return "\n\n".join(_blocks(tree.root, keep, threshold))
+    way = [best]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    threshold = min(n.density for n in way)
+    article = max((i for i, n in enumerate(way) if n.tag in ("article", "main")), default=None)
+    outside = {id(n) for n in way[(article or 0) + 1 :]}
+
+    def belongs(block: _Node) -> bool:
+        return block.density >= threshold or (article is None and not _mostly_links([block]))
+
+    return "\n\n".join(_blocks(tree.root, outside, belongs))
 
 
 def main_text(html: str = "html") -> Column:

@@ -185,6 +185,24 @@ def test_main_text():
     assert main_text.extract(None) == main_text.extract("<nav>x</nav>") == ""
 
 
+LONG = "".join(f"<p>{'many words ' * 50}{i}</p>" for i in range(5))
+
+
+@pytest.mark.parametrize("wrap", ["<article>%s</article>", "<main><section>%s</section></main>", "<div>%s</div>"])
+def test_main_text_keeps_the_whole_article(wrap):
+    inside = f"<h1>The title</h1>Bare <b>lead</b> text<p>A short lead.</p><div><section>{LONG}</section></div><p>The end."
+    menu = "<ul>" + "<li><a href=x>Elsewhere</a></li>" * 5 + "</ul>"
+    found = main_text.extract(f"<body>{menu}{wrap % inside}</body>").split("\n\n")
+    assert found[:3] == ["The title", "Bare lead text", "A short lead."]
+    assert len(found) == 9 and found[-1] == "The end."
+
+
+def test_main_text_keeps_short_paragraphs_beside_a_long_list():
+    points = "".join(f"<li>{'a point ' * 40}{i}</li>" for i in range(20))
+    found = main_text.extract(f"<body><article><p>First.</p><p>Second.</p><ul>{points}</ul><p>Last.</p></article></body>").split("\n\n")
+    assert found[:2] == ["First.", "Second."] and found[-1] == "Last." and len(found) == 23
+
+
 def test_url_filter(spark):
     urls = ["https://WWW.Example.org/es/1?q", "http://cheappills.example.net/en/1", "http://gardens.example.net/en/1", None, "nothing", "x://a.org"]
     text = "<p>" + "gardens and more gardens " * 500  # ordinary language to compare with
