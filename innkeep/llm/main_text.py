@@ -24,7 +24,7 @@ from innkeep.operators.admission import ship_package
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNWANTED_TAGS = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog".split()
+    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog".split()
 )
 UNWANTED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -35,26 +35,32 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup td th time tt u var wbr".split()
 )
-# An opening tag of the key ends an open element of the values.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEAD = frozenset("base link meta noscript script style template title".split())  # any other element ends an open head
+# An opening tag of the key ends open elements of the values.
+_ROWS = {"p", "td", "th", "tr"}
+_GROUPS = _ROWS | {"caption", "colgroup", "thead", "tbody", "tfoot"}
+ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"p", "td", "th"}, "th": {"p", "td", "th"}, "tr": _ROWS | {"caption", "colgroup"},
+    "thead": _GROUPS, "tbody": _GROUPS, "tfoot": _GROUPS, "option": {"option"}, "optgroup": {"option", "optgroup"},
+}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "unwanted")
 
-    def __init__(self, tag: str, parent: _Node | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: _Node | None, unwanted: bool = False):
+        self.tag, self.parent, self.parts, self.unwanted = tag, parent, [], unwanted
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 class _Tree(HTMLParser):
-    """Nodes in page order; unwanted elements are skipped with all they hold."""
+    """Nodes in page order; unwanted elements are parsed like others, but neither they nor what they hold are listed."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("body", None)
-        self.nodes, self.skipped = [self.root], []
+        self.nodes = [self.root]
         self.feed(html)
         self.close()
 
@@ -74,11 +80,16 @@ class _Tree(HTMLParser):
             node = node.parent
         return node is not None
 
+    def _end_head(self) -> None:
+        node = self.at
+        while node and node.tag != "head":
+            node = node.parent
+        if node:
+            self.at = node.parent
+
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
+        if tag == "body" or (self.at.tag == "head" and tag not in HEAD):
+            self._end_head()
         if tag in ("html", "body"):
             return
         closes = ENDS.get(tag, set()) | (set() if tag in INLINE else {"p"})
@@ -86,39 +97,32 @@ class _Tree(HTMLParser):
         while node.parent and (node.tag in closes or node.tag in INLINE):
             if node.tag in closes:
                 self.at = node.parent
-                break
             node = node.parent
-        if self._unwanted(tag, attrs):
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
-        child = _Node(tag, self.at)
-        self.at.parts.append(child)
-        self.nodes.append(child)
+        child = _Node(tag, self.at, self.at.unwanted or self._unwanted(tag, attrs))
+        if not child.unwanted:
+            self.at.parts.append(child)
+            self.nodes.append(child)
         if tag not in VOID:
             self.at = child
 
     def handle_startendtag(self, tag, attrs):
-        if tag in VOID:
-            self.handle_starttag(tag, attrs)
-        elif not self.skipped:
-            self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-            return
         node = self.at
         while node.parent and node.tag != tag:
+            if tag in INLINE and tag not in ("td", "th") and node.unwanted and _is_block(node):
+                return  # a stray end tag of a line's part ends no block
             node = node.parent
         if node.parent:
             self.at = node.parent
 
     def handle_data(self, data):
-        if not self.skipped:
+        if self.at.tag == "head" and data.strip():
+            self._end_head()
+        if not self.at.unwanted:
             self.at.parts.append(data)
 
 

@@ -203,6 +203,22 @@ def test_main_text_keeps_short_paragraphs_beside_a_long_list():
     assert found[:2] == ["First.", "Second."] and found[-1] == "Last." and len(found) == 23
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><meta charset=x><body><p>Article.</p>",
+    "<head><title>t</title><p>Article.</p>",
+    "<head><title>t</title>Article.",
+    '<p class="ad">Buy<p>Article.',
+    '<div><p class="ad">Buy</div>Article.',
+    "<div><nav><ul><li>Home</div><p>Article.",
+    '<ul><li class="ad"><p>Buy<li>Article.</ul>',
+    '<table><tr class="ad"><td>Buy<tr><td>Article.</table>',
+    '<table><tr><td class="ad"><p>Buy<td>Article.</table>',
+    "<nav><a href=x>Home</span></a> Menu</nav>Article.",
+])
+def test_unwanted_elements_end_without_an_end_tag(page):
+    assert main_text.extract(page) == "Article."
+
+
 def test_url_filter(spark):
     urls = ["https://WWW.Example.org/es/1?q", "http://cheappills.example.net/en/1", "http://gardens.example.net/en/1", None, "nothing", "x://a.org"]
     text = "<p>" + "gardens and more gardens " * 500  # ordinary language to compare with
