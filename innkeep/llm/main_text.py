@@ -6,7 +6,8 @@ text of the article or main element around it is kept.  The least density on the
 there up to the body is the threshold: along that way, neighbouring blocks at least as
 dense belong to the article too.  On pages without such an element, neighbours are only
 left out if they are also mostly links.  Elements that never hold article text (menus,
-forms, scripts and the like, by tag or by class and id) are left out before.
+forms, scripts and the like, by tag or by class and id) are left out before.  Names can
+mislead, so an element with the page's article or most of the article's text stays whatever its name.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ UNWANTED_NAMES = frozenset(
     "header menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name's last word says what an element is, apart from words for its place or shape.
+SHAPES = frozenset("area bar block body bottom box container content inner item items left links list outer right section slot top unit wrap wrapper".split())
+ABSENT = frozenset("has no non with without hide hidden".split())  # "has-sidebar" names a neighbour
+SITE = frozenset("blog global main masthead nav site top web".split())  # other headers than the site's hold titles
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup td th time tt u var wbr".split()
@@ -45,11 +50,21 @@ ENDS = {
 }
 
 
+def unwanted_name(name: str) -> bool:
+    """Whether one class, id or role is that of an element without article text."""
+    words = re.findall(r"[a-z]+", re.sub(r"\d+x\d+", " ", name.lower()))
+    if not words or not ABSENT.isdisjoint(words[:-1]):
+        return False
+    while len(words) > 1 and words[-1] in SHAPES:
+        words.pop()
+    return words[-1] in UNWANTED_NAMES and (words[-1] != "header" or SITE.issuperset(words[:-1]))
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "unwanted")
+    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "unwanted", "named")
 
-    def __init__(self, tag: str, parent: _Node | None, unwanted: bool = False):
-        self.tag, self.parent, self.parts, self.unwanted = tag, parent, [], unwanted
+    def __init__(self, tag: str, parent: _Node | None, unwanted: bool = False, named: bool = False):
+        self.tag, self.parent, self.parts, self.unwanted, self.named = tag, parent, [], unwanted, named
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -63,16 +78,35 @@ class _Tree(HTMLParser):
         self.nodes = [self.root]
         self.feed(html)
         self.close()
-
-    def _unwanted(self, tag: str, attrs: list) -> bool:
-        if tag in UNWANTED_TAGS:
-            return True
-        if tag == "header":
-            return not self._inside("article")
-        if tag in ("html", "body", "main", "article"):
-            return False
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return not UNWANTED_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())) if names else False
+        if any(n.named for n in self.nodes):
+            self._drop_named()
+
+    def _unwanted(self, tag: str) -> bool:
+        return tag in UNWANTED_TAGS or (tag == "header" and not self._inside("article"))
+
+    def _drop_named(self) -> None:
+        """Takes out elements with unwanted names, but none that holds the article or most of its text.
+
+        The article is the largest article element, else the largest main element, else the page.
+        """
+        size = {id(n): sum(len("".join(x.split())) for x in n.parts if isinstance(x, str)) for n in self.nodes}
+        for node in reversed(self.nodes[1:]):
+            size[id(node.parent)] += size[id(node)]
+        largest = [max((n for n in self.nodes if n.tag == tag and not n.named), key=lambda n: size[id(n)], default=None) for tag in ("article", "main")]
+        largest = [n for n in largest if n and size[id(n)]]
+        article, needed, inside = (largest or [self.root])[0], set(), set()
+        for node in largest:
+            while node:
+                needed.add(id(node))
+                node = node.parent
+        for node in self.nodes:
+            if node is article or (node.parent and id(node.parent) in inside):
+                inside.add(id(node))
+            most = id(node) in inside and 2 * size[id(node)] > size[id(article)]
+            node.unwanted = bool(node.parent and node.parent.unwanted) or (node.named and id(node) not in needed and not most)
+        for node in self.nodes:
+            node.parts = [x for x in node.parts if isinstance(x, str) or not x.unwanted]
+        self.nodes = [n for n in self.nodes if not n.unwanted]
 
     def _inside(self, tag: str) -> bool:
         node = self.at
@@ -98,7 +132,8 @@ class _Tree(HTMLParser):
             if node.tag in closes:
                 self.at = node.parent
             node = node.parent
-        child = _Node(tag, self.at, self.at.unwanted or self._unwanted(tag, attrs))
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
+        child = _Node(tag, self.at, self.at.unwanted or self._unwanted(tag), any(map(unwanted_name, names)))
         if not child.unwanted:
             self.at.parts.append(child)
             self.nodes.append(child)

@@ -219,6 +219,25 @@ def test_unwanted_elements_end_without_an_end_tag(page):
     assert main_text.extract(page) == "Article."
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><h1>Title</h1><p>Article.</div>',
+    '<div id="page" class="no-comments"><h1>Title</h1><p>Article.</div>',
+    '<div class="article-header"><h1>Title</h1></div><p>Article.',
+    '<div class="widget"><article><h1>Title</h1><p>Article.</article></div><p class="ad">Buy this and that and more of it',
+    '<div class="social"><h1>Title</h1><p>Article.</div><div class="ad_300x250">Buy</div>',
+    '<h1>Title</h1><p class="share-price">Article.<p class="comments-area">I see',
+])
+def test_names_do_not_drop_the_article(page):
+    assert main_text.extract(page) == "Title\n\nArticle."
+
+
+def test_unwanted_names():
+    unwanted = "ad AD-slot ad_300x250 banner2 cookie-banner comment-list site-header sidebar-left navigation"
+    assert all(map(main_text.unwanted_name, unwanted.split()))
+    wanted = "has-sidebar no-comments with-footer-bar article-header entry-header share-price header-text content lead 12"
+    assert not any(map(main_text.unwanted_name, wanted.split()))
+
+
 def test_url_filter(spark):
     urls = ["https://WWW.Example.org/es/1?q", "http://cheappills.example.net/en/1", "http://gardens.example.net/en/1", None, "nothing", "x://a.org"]
     text = "<p>" + "gardens and more gardens " * 500  # ordinary language to compare with
