@@ -29,13 +29,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: five-word runs, similarity 0.8 or more.
 
-    Of repeated rows with one doc_id, one is kept.
+    The least doc_id stays.  Rows are told apart by id and text, so different texts with one id or none all count.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("doc_id")
-    once = left.join(repeated, left["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
-    return once.unionByName(left.join(repeated, left["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi").dropDuplicates(["doc_id"]))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = found.groupBy(F.col("doc_id").alias("_key"), "component_id").agg(F.count(F.lit(1)).alias("_n"))
+    least = F.min(F.struct("doc_id", "_key", "_n")).alias("least")
+    kept = groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("component_id").agg(least).select("least._key", "least._n")
+    once = keyed.join(kept.where("_n = 1"), "_key", "left_semi")
+    repeated = keyed.join(kept.where("_n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(repeated).drop("_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from innkeep.llm import main_text, mixing, near_duplicates, packing, quality, simhash, toxicity, url_filter, vector_links, warc
 from innkeep.llm.queries import tokenizer_definition
 from innkeep.llm.words import split_words
@@ -91,6 +92,22 @@ def test_near_duplicates_equal_brute_force(docs, width):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=key) == expected
 
 
+def test_only_copies_are_dropped(spark):
+    other, third = BASE.replace("word", "term"), BASE.replace("word", "name")
+    rows = [
+        (None, "one text"), (None, "another text"), (None, "another text"), (3, "a third text"), (3, "a fourth text"),
+        (5, BASE), (5, BASE + " end"), (6, BASE), (7, other), (8, other + " end"), (8, third), (9, None), (9, None),
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in rows], DOCS)
+    found = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    left = [(r.doc_id, r.text) for r in found.collect()]
+    assert len([x for x in left if x[0] == 5]) == 1
+    assert sorted((str(x) for x in left if x[0] != 5)) == sorted(map(str, [
+        (None, "one text"), (None, "another text"), (3, "a third text"), (3, "a fourth text"), (7, other), (8, third), (9, None),
+    ]))
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     shared, own = rng.integers(0, 1 << 63, 600, dtype=np.uint64), rng.integers(0, 1 << 63, 200, dtype=np.uint64)
