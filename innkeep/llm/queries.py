@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import main_text, mixing, near_duplicates, packing, quality, simhash, toxicity, url_filter, vector_links, warc
+from innkeep.llm import main_text, mixing, near_duplicates, packing, quality, simhash, token_links, toxicity, url_filter, vector_links, warc
 from innkeep.llm.labelled import held_out
 from innkeep.llm.workspace import Workspace
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +122,15 @@ URL_RULES = (
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how usual the links between their tokens are.
+
+    `tokenizers` is the folder that holds both, by default TOKENIZER_DIR.
+    """
+    definitions = []
+    for name in ALIGNED_FILES:
+        with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            definitions.append(f.read())
+    return token_links.token_links(table(spark, folder, "documents"), *definitions)
