@@ -29,7 +29,7 @@ from innkeep.llm.words import kept_by_worker, slices
 from innkeep.llm.workspace import Workspace
 from innkeep.operators.admission import ship_package
 
-CHUNK_BYTES = 4 << 20   # text whose links are numbered together
+CHUNK_BYTES = 2 << 20   # text whose links are numbered together
 STRIDE = 2048           # bytes after which a document is also worked on from another place
 # How the byte-level vocabulary cuts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
