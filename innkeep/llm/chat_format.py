@@ -71,15 +71,16 @@ class Escape:
             inside = (two for two in controls for i in range(1, len(one)) if one[i:].startswith(two) or two.startswith(one[i:]))
             if len(one) < 2 or "\\" in one or any(inside):
                 raise ValueError(f"{one!r} is too short, holds a backslash or overlaps with another control string")
+        # Each pattern begins with a plain character, which lets the search skip to the next one.
         inner = [(re.escape(c[0]), re.escape(c[1:])) for c in controls]
-        self._plain = re.compile("|".join(rf"(?<={first})(?=\\*{rest})" for first, rest in inner))
-        self._marked = re.compile("|".join(rf"(?<={first})\\(?=\\*{rest})" for first, rest in inner))
+        self._plain = re.compile("|".join(rf"{first}(?=\\*{rest})" for first, rest in inner))
+        self._marked = re.compile("|".join(rf"{first}\\(?=\\*{rest})" for first, rest in inner))
 
     def add(self, text: str) -> str:
-        return self._plain.sub(r"\\", text)
+        return self._plain.sub(lambda found: found[0] + "\\", text)
 
     def remove(self, text: str) -> str:
-        return self._marked.sub("", text)
+        return self._marked.sub(lambda found: found[0][:-1], text)
 
 
 class PartVisitor:
