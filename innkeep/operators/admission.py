@@ -65,10 +65,10 @@ def fold_partitions(spark, rows_hint: int, rows_per_partition: int = 1_000_000)
 
 
 def ordered_fold(rows: DataFrame, group: str, judge_factory: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
-                 partitions: int) -> DataFrame:
+                 partitions: int, order: Sequence[str] = ("seq",), schema: str = VERDICT_SCHEMA) -> DataFrame:
     """Judges rows in seq order; rows of one group always meet in one partition.
 
-    Rows are hash-partitioned on `group` and sorted by seq inside each
+    Rows are hash-partitioned on `group` and sorted by `order` inside each
     partition, then one judge per partition streams through the Arrow batches
     in that order, keeping only its state of accepted keys between batches.
     Several independent groups share a partition; their keys never meet, so
@@ -82,7 +82,7 @@ def ordered_fold(rows: DataFrame, group: str, judge_factory: Callable[[], Callab
             if len(pdf):
                 yield judge(pdf)
 
-    return rows.repartition(partitions, group).sortWithinPartitions("seq").mapInPandas(run, VERDICT_SCHEMA)
+    return rows.repartition(partitions, group).sortWithinPartitions(*order).mapInPandas(run, schema)
 
 
 def verdict_frame(seqs: list, accepted: list, reasons: list) -> pd.DataFrame:

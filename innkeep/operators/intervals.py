@@ -47,7 +47,8 @@ def _bucket(c: Column, width: int) -> Column:
     return F.floor(F.unix_date(c) / F.lit(width)).cast("long")
 
 
-def _with_buckets(df: DataFrame, start: str, end: str, width: int) -> DataFrame:
+def with_buckets(df: DataFrame, start: str, end: str, width: int = DAY_BUCKET) -> DataFrame:
+    """One row per bucket of `width` days that a range touches, in `_bucket`."""
     lo = F.least(F.col(start), F.col(end))
     hi = F.greatest(F.col(start), F.col(end))
     return df.withColumn("_bucket", F.explode(F.sequence(_bucket(lo, width), _bucket(hi, width))))
@@ -64,10 +65,10 @@ def overlap_pairs(
     otherwise both orders appear.
     """
     cols = df.columns
-    a = _with_buckets(df, start, end, width).select(
+    a = with_buckets(df, start, end, width).select(
         *[F.col(c).alias(f"a_{c}") for c in cols], F.col("_bucket").alias("bucket")
     )
-    b = _with_buckets(df, start, end, width).select(
+    b = with_buckets(df, start, end, width).select(
         *[F.col(c).alias(f"b_{c}") for c in cols], F.col("_bucket").alias("bucket")
     )
     on = [F.col(f"a_{k}") == F.col(f"b_{k}") for k in keys]

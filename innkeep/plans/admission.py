@@ -15,7 +15,8 @@ triggers it; that is settled with equi-joins against the accepted rows, which
 are unique on every such key.
 
 `stored` rows (already accepted, for incremental and streaming loads) enter the
-fold as initial state and produce no verdict.
+fold as initial state and produce no verdict.  Only those that share a key, or a
+place and a week, with a new request can matter, so the others are left out first.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.text import code, sitting_seconds
 from innkeep.operators.admission import fold_partitions, linked_groups, ordered_fold, verdict_frame
-from innkeep.operators.intervals import islands
+from innkeep.operators.intervals import islands, with_buckets
 from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.schema import CLEANING_CAP, SCHEMAS, SLOTS, TABLE_GAP_S
 from innkeep.sources.snapshots import SnapshotStore
@@ -93,6 +94,23 @@ def _with_stored(eligible: DataFrame, stored: DataFrame | None, cols: list[str])
     return rows.unionByName(stored.select(*cols).withColumn("stored", F.lit(True)))
 
 
+def stored_in_reach(stored: DataFrame | None, requests: DataFrame, links: list[list[str]],
+                    places: list[str] | None = None, start: str = "", end: str = "") -> DataFrame | None:
+    """The stored rows that new requests can meet, written once.
+
+    They share the values of at least one of `links` with a request, or its place and a week
+    between `start` and `end`.
+    """
+    if stored is None:
+        return None
+    near = [stored.join(requests.select(*link).distinct(), link, "left_semi") for link in links]
+    if places:
+        on = [*places, "_bucket"]
+        weeks = with_buckets(requests.where(F.col("_pre").isNull()), start, end).select(*on).distinct()
+        near.append(with_buckets(stored, start, end).join(weeks, on, "left_semi").drop("_bucket"))
+    return materialise(_collect([df.select(*stored.columns) for df in near]).dropDuplicates(["seq"]))
+
+
 def _partitions(req: DataFrame) -> int:
     # `req` is checkpointed, so counting it reads the checkpoint, not the feed.
     return fold_partitions(req.sparkSession, req.count())
@@ -161,6 +179,7 @@ def admit_booking_rows(t: Tables, stored: DataFrame | None = None, requests: Dat
     """Judges booking requests; `stored` holds accepted bookings they are judged against."""
     req = materialise(booking_requests(t) if requests is None else requests)
     cols = ["seq", "code", "hotel_id", "room_no", "check_in", "check_out"]
+    stored = stored_in_reach(stored, req, [["code"]], ["hotel_id", "room_no"], "check_in", "check_out")
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk"))
     rows = _with_stored(eligible, stored, cols)
     rows = islands(rows, ["hotel_id", "room_no"], "check_in", "check_out").withColumn(
@@ -238,6 +257,7 @@ def parking_requests(parking: DataFrame, stays: DataFrame) -> DataFrame:
 def admit_parking_rows(parking: DataFrame, stays: DataFrame, stored: DataFrame | None = None) -> Verdicts:
     req = materialise(parking_requests(parking, stays))
     cols = ["seq", "code", "hotel_id", "spot", "stay_in", "stay_out"]
+    stored = stored_in_reach(stored, req, [["spot", "code"]], ["hotel_id", "spot"], "stay_in", "stay_out")
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk") & ~F.col("_null_rate"))
     rows = _with_stored(eligible, stored, cols)
     rows = islands(rows, ["hotel_id", "spot"], "stay_in", "stay_out").withColumn(
@@ -317,6 +337,7 @@ def admit_dining_rows(dining: DataFrame, stays: DataFrame, stored: DataFrame | N
                       gap: int = TABLE_GAP_S) -> Verdicts:
     req = materialise(dining_requests(dining, stays))
     cols = ["seq", "hotel_id", "day", "table_no", "sitting_s"]
+    stored = stored_in_reach(stored, req, [["hotel_id", "day", "table_no"]])
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk") & ~F.col("_null_rate"))
     rows = _with_stored(eligible, stored, cols).withColumn("_reach", F.col("sitting_s") + F.lit(gap))
     rows = islands(rows, ["hotel_id", "day", "table_no"], "sitting_s", "_reach").withColumn(
@@ -435,6 +456,7 @@ def _day_groups(rows: DataFrame) -> DataFrame:
 def admit_reception_rows(t: Tables, stored: DataFrame | None = None) -> Verdicts:
     req = materialise(reception_requests(t))
     cols = ["seq", "hotel_id", "day", "slot", "eid"]
+    stored = stored_in_reach(stored, req, [["hotel_id", "day", "slot"], ["eid", "day"]])
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk") & ~F.col("_null_rate"))
     rows = _day_groups(_with_stored(eligible, stored, cols))
     folded = ordered_fold(rows.select("group", "seq", "stored", "hotel_id", "day", "slot", "eid"), "group",
@@ -477,6 +499,7 @@ def cleaning_requests(t: Tables) -> DataFrame:
 def admit_cleaning_rows(t: Tables, stored: DataFrame | None = None, cap: int = CLEANING_CAP) -> Verdicts:
     req = materialise(cleaning_requests(t))
     cols = ["seq", "hotel_id", "day", "room_no", "eid"]
+    stored = stored_in_reach(stored, req, [["hotel_id", "day", "room_no"], ["eid", "day"]])
     eligible = req.where(F.col("_pre").isNull() & ~F.col("_fk"))
     rows = _day_groups(_with_stored(eligible, stored, cols))
     folded = ordered_fold(rows.select("group", "seq", "stored", "hotel_id", "day", "room_no", "eid"), "group",

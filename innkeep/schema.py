@@ -1,9 +1,11 @@
-"""Declared schemas and key metadata of the eleven lodging tables.
+"""Declared schemas and key metadata of the lodging tables.
 
 Reference tables (employee, staff_role, discount, guest, room, promotion) hold one
 row per entity.  Request feeds (booking, parking, dining, reception_shift,
 cleaning_shift) hold raw requests in arrival order: `seq` is the arrival order and
-a redelivered request repeats its row exactly, `seq` included.
+a redelivered request repeats its row exactly, `seq` included.  Change and event feeds
+(booking_change, parking_change, dining_change, stay_event) arrive in the same way and number
+their own rows; a null new value leaves the old one as it is.
 """
 
 from __future__ import annotations
@@ -60,11 +62,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", L), ("requested_at", TS), ("hotel_id", L), ("day", D), ("room_no", I),
         ("hourly_rate", _dec(4)), ("employee_id", S), ("substitute_id", S),
     ),
+    "booking_change": _struct(
+        ("seq", L), ("requested_at", TS), ("booking_code", S), ("new_check_in", D), ("new_check_out", D), ("new_room_no", I),
+    ),
+    "parking_change": _struct(("seq", L), ("requested_at", TS), ("parking_seq", L), ("new_spot", I)),
+    "dining_change": _struct(
+        ("seq", L), ("requested_at", TS), ("dining_seq", L), ("new_day", D), ("new_sitting_time", S), ("new_table_no", I),
+    ),
+    "stay_event": _struct(("seq", L), ("requested_at", TS), ("booking_code", S), ("event", S), ("day", D)),
 }
 
 REFERENCE_TABLES = ("employee", "staff_role", "discount", "guest", "room", "promotion")
 FEEDS = ("booking", "parking", "dining", "reception_shift", "cleaning_shift")
 TABLES = REFERENCE_TABLES + FEEDS
+# What became of requests after they were made.
+CHANGE_FEEDS = ("booking_change", "parking_change", "dining_change", "stay_event")
 
 # Fixed-width code columns: trailing blanks are not significant.
 CODE_COLUMNS = ("employee_id", "guest_id", "offer_code", "manager_id", "booking_code", "substitute_id")

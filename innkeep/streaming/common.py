@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from innkeep.schema import SCHEMAS
@@ -59,10 +60,17 @@ class StreamRoot:
     def tables(self, query: str, schemas: dict[str, StructType]) -> "BatchTables":
         return BatchTables(self.spark, f"{self.root}/{query}", schemas)
 
+    @property
+    def ends(self) -> bool:
+        """Whether queries end with the input that is there."""
+        return bool(self.trigger.get("availableNow") or self.trigger.get("once"))
+
+    def start(self, writer, query: str) -> StreamingQuery:
+        return writer.option("checkpointLocation", f"{self.root}/_checkpoints/{query}").trigger(**self.trigger).start()
+
     def run(self, writer, query: str) -> None:
         """Starts a query and waits until it ends."""
-        started = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{query}").trigger(**self.trigger).start()
-        started.awaitTermination()
+        self.start(writer, query).awaitTermination()
 
 
 COMMITS = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions.text import code
 from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.plans import admission as A
 from innkeep.schema import SCHEMAS
 from innkeep.sources.tables import Tables, load
-from innkeep.streaming.common import StreamRoot, feed_stream
+from innkeep.streaming.common import BatchTables, StreamRoot, feed_stream
 
 VERDICT_FIELDS = [T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                   T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType()),
@@ -69,7 +70,15 @@ def _state_template(feed: str, static: Tables, stays: DataFrame | None) -> DataF
 
 def stream_admission(static: Tables, feed: str, root: StreamRoot, source_folder: str,
                      stays: DataFrame | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the admission stream of one feed over all available input; returns its verdicts."""
+    """Runs the admission stream of one feed until it ends; returns its verdicts."""
+    query, stored = start_admission(static, feed, root, source_folder, stays, files_per_trigger)
+    query.awaitTermination()
+    return stored.read("verdicts").select("seq", F.col("key").alias(A.FEED_KEY_COLUMN[feed]), "accepted", "reason")
+
+
+def start_admission(static: Tables, feed: str, root: StreamRoot, source_folder: str, stays: DataFrame | None = None,
+                    files_per_trigger: int | None = None) -> tuple[StreamingQuery, BatchTables]:
+    """Starts the admission stream of one feed; returns the query and the tables it writes."""
     spark = static.spark
     key_col = A.FEED_KEY_COLUMN[feed]
     stored = root.tables(f"{feed}_admission", {
@@ -96,8 +105,7 @@ def stream_admission(static: Tables, feed: str, root: StreamRoot, source_folder:
         })
 
     stream = feed_stream(spark, source_folder, feed, files_per_trigger)
-    root.run(stream.writeStream.foreachBatch(judge_batch), f"{feed}_admission")
-    return stored.read("verdicts").select("seq", F.col("key").alias(key_col), "accepted", "reason")
+    return root.start(stream.writeStream.foreachBatch(judge_batch), f"{feed}_admission"), stored
 
 
 def batch_stays(static: Tables, store) -> DataFrame:

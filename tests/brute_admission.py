@@ -31,11 +31,12 @@ def _once(df: pd.DataFrame) -> pd.DataFrame:
     return df.drop_duplicates(subset=["seq"]).sort_values("seq").reset_index(drop=True)
 
 
-def admit_bookings(booking, room, guest, promotion):
+def admit_bookings(booking, room, guest, promotion, before=()):
+    """`before` are stays that count from the start."""
     beds = {(r.hotel_id, r.room_no): r.beds for r in room.itertuples()}
     guests = {_rt(g) for g in guest.guest_id}
     promos = set(promotion.promo_date)
-    accepted, out = [], {}
+    accepted, out = list(before), {}
     for r in _once(booking).itertuples():
         co, g = _none(r.check_out), _none(r.guests)
         b = beds.get((r.hotel_id, r.room_no))

@@ -1,6 +1,10 @@
 """Streams equal their batch counterparts over several micro-batches and a restart."""
 
+import datetime as dt
 import os
+import threading
+import time
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +18,10 @@ from innkeep.plans.payroll import cleaning_pay, reception_pay
 from innkeep.schema import SCHEMAS
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import load
-from innkeep.streaming import alerts, balances, counts, streamed_admission
+from innkeep.streaming import alerts, availability, balances, counts, streamed_admission
 from innkeep.streaming.common import BatchTables, StreamRoot
 
-FEEDS = ("booking", "parking", "dining", "reception_shift", "cleaning_shift")
+FEEDS = ("booking", "parking", "dining", "reception_shift", "cleaning_shift", "stay_event")
 STATIC = ("employee", "staff_role", "discount", "guest", "room", "promotion")
 
 
@@ -131,6 +135,52 @@ def test_hourly_counts_count_each_request_once(spark, small, tmp_path):
     assert sum(r.requests for r in got.collect()) == len(n_seq)
 
 
+def _rooms_free(spark, base, tmp_path):
+    """Counts per hotel and night from a plain loop over the accepted bookings."""
+    run = A.AdmissionRun(load(spark, base), SnapshotStore(spark, root=str(tmp_path / "batch")))
+    last = {}
+    for e in sorted(load(spark, base)["stay_event"].collect(), key=lambda e: e.seq):
+        if e.event in ("cancelled", "no_show", "checked_out"):
+            last[e.booking_code.rstrip(" ")] = e.event
+    taken = {}
+    for b in run.accepted("booking").collect():
+        for n in range((b.check_out - b.check_in).days):
+            held = taken.setdefault((b.hotel_id, b.check_in + dt.timedelta(days=n)), set())
+            if last.get(b.booking_code.rstrip(" ")) != "cancelled":
+                held.add(b.room_no)
+    rooms = Counter(r.hotel_id for r in load(spark, base)["room"].collect())
+    return sorted((h, n, len(held), rooms[h] - len(held)) for (h, n), held in taken.items())
+
+
+def test_rooms_free_with_cancellations_before_their_bookings(spark, small, tmp_path):
+    source, root = str(tmp_path / "src"), str(tmp_path / "s")
+    _split_feeds(small, source, 3, only_first=1)
+    os.makedirs(os.path.join(source, "stay_event.parquet"), exist_ok=True)
+    pq.write_table(pq.read_table(os.path.join(small, "stay_event.parquet")), os.path.join(source, "stay_event.parquet", "all.parquet"))
+    availability.stream_rooms_free_job(spark, source, root=root, files_per_trigger=1)
+    _split_feeds(small, source, 3)
+    got = availability.stream_rooms_free_job(spark, source, root=root, files_per_trigger=1)
+    assert _rows(got, ["hotel_id", "night", "rooms_occupied", "rooms_free"]) == _rooms_free(spark, small, tmp_path)
+
+
+def test_rooms_free_runs_until_stopped(spark, small, tmp_path):
+    streams = StreamRoot(spark, str(tmp_path / "s"), trigger={"processingTime": "1 second"})
+    nights, expected = streams.tables("rooms_free", {"nights": availability.NIGHTS}), _rooms_free(spark, small, tmp_path)
+    running = threading.Thread(target=lambda: availability.stream_rooms_free(load(spark, small), streams, small))
+    running.start()
+    until = time.monotonic() + 300
+    while time.monotonic() < until and running.is_alive():
+        got = _rows(availability.rooms_free(nights, load(spark, small)["room"]), ["hotel_id", "night", "rooms_occupied", "rooms_free"])
+        if got == expected:
+            break
+        time.sleep(1)
+    assert running.is_alive()
+    for query in spark.streams.active:
+        query.stop()
+    running.join(60)
+    assert got == expected and not running.is_alive()
+
+
 class Stopped(Exception):
     pass
 
@@ -166,6 +216,7 @@ def _restart_until_done(job, attempts: int):
     (balances.stream_booking_balances_job, 5),
     (balances.stream_payroll_balances_job, 2),
     (counts.stream_hourly_request_counts_job, 2),
+    (availability.stream_rooms_free_job, 7),
 ])
 def test_a_stop_inside_a_micro_batch_loses_and_repeats_nothing(spark, small, tmp_path, monkeypatch, job, tables):
     source, root = str(tmp_path / "src"), str(tmp_path / "s")
