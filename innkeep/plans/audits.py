@@ -123,7 +123,7 @@ def room_conflict_pairs(t: Tables) -> DataFrame:
     return pairs.select(
         F.col("a_seq").alias("seq_a"), F.col("b_seq").alias("seq_b"),
         F.col("a_hotel_id").alias("hotel_id"), F.col("a_room_no").alias("room_no"),
-        F.greatest(shared, F.lit(1)).cast("int").alias("shared_days"),
+        F.greatest(shared, F.lit(0)).cast("int").alias("shared_days"),
     )
 
 

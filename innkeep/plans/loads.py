@@ -58,10 +58,7 @@ def accrued_payroll(run: AdmissionRun) -> DataFrame:
         )
         earned = pay if earned is None else earned.unionByName(pay)
     joined = staff.join(earned, ["eid", "role"], "left")
-    return joined.select(
-        *[c for c in run.t["staff_role"].columns if c != "salary"],
-        money(F.col("salary") + F.coalesce("earned", F.lit(0))).alias("salary"),
-    )
+    return joined.withColumn("salary", money(F.col("salary") + F.coalesce("earned", F.lit(0)))).select(*run.t["staff_role"].columns)
 
 
 def payroll_accrual(t: Tables, store: SnapshotStore) -> DataFrame:

@@ -1,60 +1,93 @@
-"""Key maintenance: cascading employee id changes and restricted room deletes.
+"""Key maintenance: changes of keys that follow every reference, and deletes that references block.
 
-Parquet tables have no referential actions, so both are explicit jobs that
-write new snapshots of every table they touch, parents first.
+Parquet tables have no referential actions, so these are explicit jobs that write
+new snapshots of every table they touch.  All changes and deletes of a run are
+judged on the tables as given, so none depends on another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import code
 from innkeep.plans.integrity import row_key
+from innkeep.schema import CODE_COLUMNS
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables
 
-# Where employee ids occur, parents first.
-EMPLOYEE_ID_CELLS: list[tuple[str, list[str]]] = [
-    ("employee", ["employee_id"]),
-    ("staff_role", ["employee_id", "manager_id"]),
-    ("reception_shift", ["employee_id", "substitute_id"]),
-    ("cleaning_shift", ["employee_id", "substitute_id"]),
-]
 
+class Cell(NamedTuple):
+    """A column that holds a key or refers to one; `within` names columns that are part of the key."""
 
-def _mapped(df: DataFrame, mapping: DataFrame, column: str) -> DataFrame:
-    """Adds `_new_<column>`: the new id when the cell (without trailing blanks) is an old id."""
-    m = mapping.select(F.col("old_id").alias(f"_old_{column}"), F.col("new_id").alias(f"_new_{column}"))
-    return df.join(m, code(column) == F.col(f"_old_{column}"), "left").drop(f"_old_{column}")
+    table: str
+    column: str
+    key: str
+    within: tuple[str, ...] = ()
 
 
-def cascade_employee_ids(t: Tables, mapping: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Replaces old ids with new ones in every table; returns one row per changed cell.
+# Where each key occurs, the table that owns it first.
+EMPLOYEE_CELLS = (
+    Cell("employee", "employee_id", "employee"), Cell("staff_role", "employee_id", "employee"), Cell("staff_role", "manager_id", "employee"),
+    Cell("reception_shift", "employee_id", "employee"), Cell("reception_shift", "substitute_id", "employee"),
+    Cell("cleaning_shift", "employee_id", "employee"), Cell("cleaning_shift", "substitute_id", "employee"),
+)
+STAY_CELLS = (
+    Cell("guest", "guest_id", "guest"), Cell("booking", "guest_id", "guest"),
+    Cell("discount", "offer_code", "offer"), Cell("guest", "offer_code", "offer"),
+    Cell("booking", "booking_code", "booking"), Cell("parking", "booking_code", "booking"), Cell("dining", "booking_code", "booking"),
+    Cell("room", "room_no", "room", ("hotel_id",)), Cell("booking", "room_no", "room", ("hotel_id",)),
+    Cell("cleaning_shift", "room_no", "room", ("hotel_id",)),
+)
+
+
+def _plain(column: str) -> Column:
+    """A key value as it compares: codes without trailing blanks."""
+    return code(column) if column in CODE_COLUMNS else F.col(column)
+
+
+def _mapped(df: DataFrame, mapping: DataFrame, cell: Cell) -> DataFrame:
+    """Adds `_new_<column>`: the new key where the cell holds an old one."""
+    renamed = mapping.select(
+        F.col("old").alias("_old"), F.col("new").alias(f"_new_{cell.column}"), *[F.col(c).alias(f"_within_{c}") for c in cell.within]
+    )
+    same = [_plain(cell.column) == F.col("_old"), *[F.col(c) == F.col(f"_within_{c}") for c in cell.within]]
+    return df.join(renamed, reduce(Column.__and__, same), "left").drop("_old", *[f"_within_{c}" for c in cell.within])
+
+
+def cascade_keys(t: Tables, mappings: Mapping[str, DataFrame], cells: Iterable[Cell], store: SnapshotStore) -> DataFrame:
+    """Replaces old keys with new ones in every cell that holds them, all at once.
 
-    `mapping` has columns old_id and new_id (old ids distinct, new ids unused).
-    The shift tables keep redelivered copies; the report names each request once.
+    `mappings` gives old and new keys by the name used in `cells`, along with the columns a
+    cell names in `within`.  Old keys are distinct and new ones unused.  Writes a new snapshot
+    of each table and returns one row per changed cell.  Feeds keep redelivered copies; the
+    report names each request once.
     """
-    changes = []
-    for table, columns in EMPLOYEE_ID_CELLS:
+    changes, of_table = [], {}
+    for cell in cells:
+        of_table.setdefault(cell.table, []).append(cell)
+    for table, found in of_table.items():
         df = t[table]
-        for column in columns:
-            df = _mapped(df, mapping, column)
-        for column in columns:
-            new = F.col(f"_new_{column}")
-            report = df.where(new.isNotNull()).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), row_key(table).alias("row_key"),
-                F.col(column).alias("old_value"), new.alias("new_value"),
+        for cell in found:
+            df = _mapped(df, mappings[cell.key], cell)
+        new = {cell.column: F.col(f"_new_{cell.column}") for cell in found}
+        for column, value in new.items():
+            report = df.where(value.isNotNull()).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.rtrim(row_key(table)).alias("row_key"),
+                _plain(column).cast("string").alias("old_value"), value.cast("string").alias("new_value"),
             )
             changes.append(report.distinct())
-        rewritten = df.select(*[
-            F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in columns else F.col(c) for c in t[table].columns
-        ])
-        store.write(rewritten, table)
-    out = changes[0]
-    for c in changes[1:]:
-        out = out.unionByName(c)
-    return out
+        store.write(df.select(*[F.coalesce(new[c], c).alias(c) if c in new else F.col(c) for c in t[table].columns]), table)
+    return reduce(DataFrame.unionByName, changes)
+
+
+def cascade_employee_ids(t: Tables, mapping: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Changes employee ids wherever staff appear; `mapping` has old_id and new_id."""
+    return cascade_keys(t, {"employee": mapping.select(F.col("old_id").alias("old"), F.col("new_id").alias("new"))}, EMPLOYEE_CELLS, store)
 
 
 def prefix_swap_mapping(employee: DataFrame, old_prefix: str = "B", new_prefix: str = "Z") -> DataFrame:
@@ -81,3 +114,32 @@ def restrict_room_delete(t: Tables, requests: DataFrame, store: SnapshotStore) -
     removed = outcome.where(F.col("deleted")).select(*room_key)
     store.write(t["room"].join(removed, room_key, "left_anti").select(*t["room"].columns), "room")
     return outcome
+
+
+# What blocks the deletion of a key: the columns that refer to it.
+DELETABLE = {"guest": "guest_id", "discount": "offer_code", "promotion": "promo_date", "booking": "booking_code"}
+REFERENCES = {
+    "guest": [("booking", "guest_id")], "discount": [("guest", "offer_code")], "promotion": [("booking", "promo_date")],
+    "booking": [("parking", "booking_code"), ("dining", "booking_code")],
+}
+
+
+def restrict_deletes(t: Tables, requests: Mapping[str, DataFrame], store: SnapshotStore) -> DataFrame:
+    """Deletes the requested keys that no row refers to, valid or not.
+
+    `requests` gives, for tables of DELETABLE, a DataFrame with the key column.  Returns one row
+    per requested key that exists, with `deleted`, and writes the tables without the deleted
+    rows.  All rows with one key go or stay together.
+    """
+    outcomes = []
+    for table, asked in requests.items():
+        column = DELETABLE[table]
+        key = _plain(column).alias("key")
+        there = asked.select(key).distinct().join(t[table].select(key), "key", "left_semi")
+        used = reduce(DataFrame.unionByName, [t[other].select(_plain(c).alias("key")) for other, c in REFERENCES[table]])
+        judged = there.join(used.distinct().withColumn("used", F.lit(True)), "key", "left").select("key", F.col("used").isNull().alias("deleted"))
+        judged = store.write(judged, f"{table}_deletes")
+        gone = judged.where("deleted").select(F.col("key").alias("_gone"))
+        store.write(t[table].join(gone, _plain(column) == F.col("_gone"), "left_anti"), table)
+        outcomes.append(judged.select(F.lit(table).alias("table_name"), F.col("key").cast("string").alias("row_key"), "deleted"))
+    return reduce(DataFrame.unionByName, outcomes)

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from innkeep.functions.days import utc_day
 from innkeep.functions.money import from_cents, money
 from innkeep.functions.text import code
+from innkeep.operators.rows import materialise
 from innkeep.plans.billing import (
     applied_discounts, booking_total_columns, booking_totals, priced_stays, room_charges,
 )
@@ -50,16 +51,33 @@ def same_month(a: str, b: str) -> Column:
 
 # ------------------------------------------------------------- stay lookups
 
+def matching_codes(t: Tables, wanted: Column) -> DataFrame:
+    """Codes of the bookings that a lookup is after.  The scan takes the filter."""
+    return t["booking"].where(wanted).select(code("booking_code").alias("_wanted")).distinct()
+
+
+def only_matching(t: Tables, wanted: Column) -> Tables:
+    """The three charge feeds reduced to the codes of the wanted bookings, before anything is priced.
+
+    All requests of a code stay, because the first one decides what is billed.  The codes are
+    written first: Spark then knows their size, and broadcasts them only if they are few.
+    """
+    codes = materialise(matching_codes(t, wanted))
+    feeds = ("booking", "parking", "dining")
+    return t.with_tables(**{f: t[f].join(codes, code("booking_code") == codes["_wanted"], "left_semi") for f in feeds})
+
+
 def checkout_bill(t: Tables, hotel_id: int, room_no: int, check_in, check_out) -> DataFrame:
-    totals = booking_totals(t).where(
+    wanted = (
         (F.col("hotel_id") == hotel_id) & (F.col("room_no") == room_no)
         & (F.col("check_in") == _date(check_in)) & (F.col("check_out") == _date(check_out))
     )
-    return totals.select("booking_code", "total")
+    return booking_totals(only_matching(t, wanted)).where(wanted).select("booking_code", "total")
 
 
 def guest_history(t: Tables, guest_id: str) -> DataFrame:
-    totals = booking_total_columns(booking_totals(t)).where(F.col("guest_id") == F.lit(guest_id.rstrip(" ")))
+    wanted = code_equals("guest_id", guest_id)
+    totals = booking_total_columns(booking_totals(only_matching(t, wanted)).where(wanted))
     return totals.select("check_in", "check_out", "total", "hotel_id", "room_no", "booking_code").orderBy(
         "check_in", "booking_code"
     )
@@ -73,7 +91,8 @@ def staff_salaries(t: Tables) -> DataFrame:
 
 
 def period_revenue(t: Tables, lo, hi) -> DataFrame:
-    stays = booking_totals(t).where(within(lo, hi, "check_in", "check_out"))
+    wanted = within(lo, hi, "check_in", "check_out")
+    stays = booking_totals(only_matching(t, wanted)).where(wanted)
     return stays.agg(money(F.sum("total")).alias("revenue"))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
-from innkeep.schema import SCHEMAS, TABLES
+from innkeep.schema import SCHEMAS, TABLES, WRITTEN
 
 
 class SchemaMismatch(ValueError):
@@ -17,8 +18,8 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def _shape(schema) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+def _shape(schema: Iterable[StructField]) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema]
 
 
 def read_table(spark: SparkSession, base: str, name: str, strict: bool = True) -> DataFrame:
@@ -26,12 +27,16 @@ def read_table(spark: SparkSession, base: str, name: str, strict: bool = True) -
 
     With `strict`, the file footer is compared with the declared schema first (a
     metadata-only read) and any difference in column names, order or types fails
-    the job instead of being coerced.
+    the job instead of being coerced.  A table in the form in which a job writes it
+    (WRITTEN) is read too, with its declared columns only.
     """
     path = table_path(base, name)
     declared = SCHEMAS[name]
     if strict:
         found = spark.read.parquet(path).schema
+        written = WRITTEN.get(name, declared)
+        if _shape(found) == _shape(written):
+            return spark.read.schema(written).parquet(path).select(*declared.fieldNames())
         if _shape(found) != _shape(declared):
             raise SchemaMismatch(f"{name}: expected {_shape(declared)}, found {_shape(found)}")
     return spark.read.schema(declared).parquet(path)

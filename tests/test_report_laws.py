@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from innkeep.plans import reports
 from innkeep.plans.billing import room_charges
 from innkeep.plans.reports import guest_stay_gaps, room_revenue_per_available_night
 from innkeep.schema import SCHEMAS
@@ -63,3 +64,23 @@ def test_monthly_revenue_shares_add_up_to_the_room_charges(spark, data_root):
         # Both sides price the same stays: the first request per code, in a known room.
         charged = room_charges(t).agg(F.sum("room_charge")).first()[0]
         assert shares == charged
+
+
+def test_lookups_filter_the_booking_scan(spark, data_root):
+    """Only the bookings that are asked for leave the scan, and only their codes are priced."""
+    t = load(spark, os.path.join(data_root, "sf0.001"))
+    one = t["booking"].orderBy("seq").first()
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    by_room = reports.matching_codes(t, (F.col("hotel_id") == one.hotel_id) & (F.col("room_no") == one.room_no))
+    assert f"EqualTo(hotel_id,{one.hotel_id})" in plan(by_room) and f"EqualTo(room_no,{one.room_no})" in plan(by_room)
+    assert "StringStartsWith(guest_id," in plan(reports.matching_codes(t, reports.code_equals("guest_id", one.guest_id)))
+
+
+def test_reports_are_in_order(spark, data_root):
+    t = load(spark, os.path.join(data_root, "sf0.001"))
+    busiest = t["booking"].groupBy(F.rtrim("guest_id").alias("g")).count().orderBy(F.desc("count")).first().g
+    stays = [(r.check_in, r.booking_code) for r in reports.guest_history(t, busiest).collect()]
+    assert stays == sorted(stays) and len(stays) > 10
+    for found in (reports.staff_salaries(t), reports.parking_and_dining_guests(t)):
+        names = [r.last_name for r in found.collect()]
+        assert names == sorted(names) and len(names) > 10
