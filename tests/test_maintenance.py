@@ -96,6 +96,17 @@ def test_written_tables_feed_the_next_job(spark, base, tmp_path):
         assert r.salary == (paid[r.employee_id, r.role] if r.role == "manager" else 0)
 
 
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    good = spark.createDataFrame([("a", "x", 1)], "offer_code string, description string, percent smallint")
+    path = str(tmp_path / "discount.parquet")
+    good.repartition(3).write.parquet(path)
+    good.write.mode("append").parquet(path)
+    assert load(spark, str(tmp_path))["discount"].count() == 2
+    good.drop("description").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        load(spark, str(tmp_path))["discount"]
+
+
 def test_a_table_of_another_shape_is_refused(spark, tmp_path):
     spark.createDataFrame([("a", 1)], "offer_code string, percent int").write.parquet(str(tmp_path / "discount.parquet"))
     with pytest.raises(SchemaMismatch):
