@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.labelled import labelled_sample, text_parts
-from innkeep.llm.words import PerWord, Words, kept_by_worker, split_words
+from innkeep.llm.words import PerWord, Words, by_slice, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
 ROWS_PER_GRADE = 1000  # bound of the labelled sample
@@ -127,7 +127,7 @@ def quality_score(docs: DataFrame, model: dict, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(kept_by_worker(shared, _Scorer)(texts))
+        return pa.array(by_slice(texts, kept_by_worker(shared, _Scorer)))
 
     return score(F.col(text))
 

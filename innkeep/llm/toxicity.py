@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.labelled import labelled_sample, text_parts
-from innkeep.llm.words import PerWord, Words, kept_by_worker, split_words
+from innkeep.llm.words import PerWord, Words, by_slice, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
 TOXIC_ROWS, ORDINARY_ROWS = 1000, 3000  # bound of the labelled sample
@@ -192,8 +192,12 @@ def toxicity(docs: DataFrame, model: dict, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        x = kept_by_worker(shared, CompressionDistance).features(texts)
-        x = np.column_stack([(x - curve["mean"]) / curve["spread"], np.ones(len(x))])
-        return pa.array(_sigmoid(x @ curve["w"]))
+        distance = kept_by_worker(shared, CompressionDistance)
+
+        def chance(part: pa.Array) -> np.ndarray:
+            x = (distance.features(part) - curve["mean"]) / curve["spread"]
+            return _sigmoid(np.column_stack([x, np.ones(len(x))]) @ curve["w"])
+
+        return pa.array(by_slice(texts, chance))
 
     return score(F.col(text))

@@ -37,6 +37,12 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
         pa.default_memory_pool().release_unused()
 
 
+def by_slice(texts: pa.Array, score: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """A number for each text, with only a few texts' words held at a time."""
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    return np.concatenate([score(part.column("text")) for part in slices(batch)] or [np.zeros(0)])
+
+
 def split_words(texts: pa.Array) -> Words:
     """Words of each text; a null text has none."""
     parts = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
