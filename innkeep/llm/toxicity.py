@@ -153,7 +153,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     With no toxic or no ordinary example the score is constant: the share of toxic labels.
     """
     rows = labelled_sample(docs, labels, "toxic", {1: toxic_rows, 0: ordinary_rows})
-    found, seen = [], set()
+    found, seen = [], {}
     for start, texts in text_parts(rows):
         words = letter_words(texts)
         names = words.distinct.to_pylist()
@@ -161,9 +161,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
         for (text, label, weight), a, b in zip(rows[start:], edges, edges[1:]):
             own = {sys.intern(names[k]) for k in np.unique(words.code[a:b])}
             longest = max(own, key=lambda w: (len(w), w), default="")
-            if len(longest) >= 12 and longest in seen:
+            earlier = seen.setdefault(longest, own)
+            if earlier is not own and 2 * len(own & earlier) > len(own | earlier):
                 continue  # another copy of a document, which would make its own words look common
-            seen.add(longest)
             found.append((text, label, weight, own))
     if len({r[1] for r in found}) < 2:
         return {"constant": float(np.mean([r[1] for r in found])) if found else 0.0}
