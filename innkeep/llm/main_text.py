@@ -7,7 +7,8 @@ there up to the body is the threshold: along that way, neighbouring blocks at le
 dense belong to the article too.  On pages without such an element, neighbours are only
 left out if they are also mostly links.  Elements that never hold article text (menus,
 forms, scripts and the like, by tag or by class and id) are left out before.  Names can
-mislead, so an element with the page's article or most of the article's text stays whatever its name.
+mislead, and some pages lie in one form, so an element with the page's article or most of the
+article's text stays all the same.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from innkeep.operators.admission import ship_package
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNWANTED_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog".split()
 )
+# These may also wrap the whole article, or hold its title.
+DOUBTFUL_TAGS = frozenset("form header".split())
+PROSE = frozenset("article main p".split())
 UNWANTED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies share "
@@ -78,23 +82,25 @@ class _Tree(HTMLParser):
         self.nodes = [self.root]
         self.feed(html)
         self.close()
-        if any(n.named for n in self.nodes):
-            self._drop_named()
+        if any(n.named or n.tag in DOUBTFUL_TAGS for n in self.nodes):
+            self._drop_doubtful()
 
-    def _unwanted(self, tag: str) -> bool:
-        return tag in UNWANTED_TAGS or (tag == "header" and not self._inside("article"))
-
-    def _drop_named(self) -> None:
-        """Takes out elements with unwanted names, but none that holds the article or most of its text.
+    def _drop_doubtful(self) -> None:
+        """Takes out elements with unwanted names or doubtful tags, but none that holds the article or most of its text.
 
         The article is the largest article element, else the largest main element, else the page.
+        A form without paragraphs holds no article.  The header of an article, of a main element or
+        of an element with paragraphs of its own holds a title.
         """
         size = {id(n): sum(len("".join(x.split())) for x in n.parts if isinstance(x, str)) for n in self.nodes}
         for node in reversed(self.nodes[1:]):
             size[id(node.parent)] += size[id(node)]
         largest = [max((n for n in self.nodes if n.tag == tag and not n.named), key=lambda n: size[id(n)], default=None) for tag in ("article", "main")]
         largest = [n for n in largest if n and size[id(n)]]
-        article, needed, inside = (largest or [self.root])[0], set(), set()
+        article, needed, inside, prose = (largest or [self.root])[0], set(), set(), {id(n) for n in self.nodes if n.tag in PROSE}
+        for node in reversed(self.nodes[1:]):
+            if id(node) in prose:
+                prose.add(id(node.parent))
         for node in largest:
             while node:
                 needed.add(id(node))
@@ -102,18 +108,13 @@ class _Tree(HTMLParser):
         for node in self.nodes:
             if node is article or (node.parent and id(node.parent) in inside):
                 inside.add(id(node))
-            most = id(node) in inside and 2 * size[id(node)] > size[id(article)]
-            node.unwanted = bool(node.parent and node.parent.unwanted) or (node.named and id(node) not in needed and not most)
+            most = id(node) in inside and 2 * size[id(node)] > size[id(article)] and (node.tag != "form" or id(node) in prose)
+            doubtful = node.named or (node.tag in DOUBTFUL_TAGS and not _holds_title(node))
+            node.unwanted = bool(node.parent and node.parent.unwanted) or (doubtful and id(node) not in needed and not most)
         for node in self.nodes:
             node.parts = [x for x in node.parts if isinstance(x, str) or not x.unwanted]
         self.nodes = [n for n in self.nodes if not n.unwanted]
 
-    def _inside(self, tag: str) -> bool:
-        node = self.at
-        while node and node.tag != tag:
-            node = node.parent
-        return node is not None
-
     def _end_head(self) -> None:
         node = self.at
         while node and node.tag != "head":
@@ -133,7 +134,7 @@ class _Tree(HTMLParser):
                 self.at = node.parent
             node = node.parent
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
-        child = _Node(tag, self.at, self.at.unwanted or self._unwanted(tag), any(map(unwanted_name, names)))
+        child = _Node(tag, self.at, self.at.unwanted or tag in UNWANTED_TAGS, any(map(unwanted_name, names)))
         if not child.unwanted:
             self.at.parts.append(child)
             self.nodes.append(child)
@@ -161,6 +162,17 @@ class _Tree(HTMLParser):
             self.at.parts.append(data)
 
 
+def _holds_title(node: _Node) -> bool:
+    """Whether a header belongs to an article rather than to the page."""
+    if node.tag != "header":
+        return False
+    if any(isinstance(x, _Node) and x.tag == "p" for x in node.parent.parts):
+        return True
+    while node and node.tag not in ("article", "main"):
+        node = node.parent
+    return node is not None
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Counts from the leaves up, then densities: children come after their parents in `nodes`."""
     for node in reversed(nodes):

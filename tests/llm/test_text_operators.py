@@ -308,3 +308,24 @@ def test_empty_tables(spark, docs):
     assert simhash.edited_fingerprints(none, 4).count() == 0
     model = toxicity.fit_toxicity(none, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(toxicity.toxicity(docs, model)).count() == 10
+
+
+@pytest.mark.parametrize("page, found", [
+    ("<body><form><div><p>%s</p><input><p>%s</p></div></form></body>", 2), ("<body><form><article><p>%s</p><p>%s</p></article></form></body>", 2),
+    ("<body><header>Site</header><main><header><h1>%s</h1></header><p>%s</p></main></body>", 2),
+    ("<body><div><header>Site</header><div><header><h1>%s</h1></header><p>%s</p></div></div></body>", 2),
+    ("<body><form><label>Name</label><input><label>%s</label></form><p>%s</p></body>", 1), ("<body><form><label>%s %s</label></form></body>", 0),
+])
+def test_main_text_keeps_forms_and_headers_that_hold_the_article(page, found):
+    texts = ["A title or a first paragraph.", "The rest of the article, which is longer than that. " * 3]
+    assert main_text.extract(page % tuple(texts)) == "\n\n".join(t.strip() for t in texts[2 - found :])
+
+
+def test_scores_do_not_depend_on_how_a_batch_is_cut(monkeypatch):
+    from innkeep.llm import words
+
+    texts = pa.array([BASE, None, "", "short", BASE * 3])
+    whole = words.by_slice(texts, lambda part: np.array(part.to_pylist(), dtype=object))
+    monkeypatch.setattr(words.slices, "__defaults__", ("text", 100))
+    assert words.by_slice(texts, lambda part: np.array(part.to_pylist(), dtype=object)).tolist() == whole.tolist() == texts.to_pylist()
+    assert len(words.by_slice(pa.array([], pa.string()), len)) == 0
