@@ -72,8 +72,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "stay_event": _struct(("seq", L), ("requested_at", TS), ("booking_code", S), ("event", S), ("day", D)),
 }
 
-# How jobs write tables that differ from the declared ones: a parsed sitting time, and balances of any size.
+# How jobs write tables that differ from the declared ones: a parsed sitting time, and amounts of any size.
 WRITTEN = {
+    "booking": _struct(*[(f.name, T.DecimalType(18, 2) if f.name == "total" else f.dataType) for f in SCHEMAS["booking"]]),
     "dining": _struct(*[(f.name, f.dataType) for f in SCHEMAS["dining"]], ("sitting_s", I)),
     "staff_role": _struct(*[(f.name, T.DecimalType(18, 2) if f.name == "salary" else f.dataType) for f in SCHEMAS["staff_role"]]),
 }
