@@ -54,7 +54,7 @@ def test_key_changes_reach_every_reference(spark, base, tmp_path):
                 value = _trimmed(row[cell.column])
                 changed = new[cell.key].get((row["hotel_id"] if cell.within else None, value))
                 if changed is not None:
-                    key = "|".join(str(_trimmed(row[c])) for c in bare.get(table, ["seq"]))
+                    key = "|".join(str(row[c]) for c in bare.get(table, ["seq"]))
                     cells.add((table, cell.column, key, str(value), str(changed)))
     assert {tuple(r) for r in got} == cells and len(got) == len(cells)
 
