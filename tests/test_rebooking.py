@@ -10,8 +10,10 @@ import pytest
 
 import brute_admission as B
 from innkeep.plans import rebooking as R
+from innkeep.plans.admission import AdmissionRun
 from innkeep.plans.roster import cleaning_roster, fill_cleaning_roster_job
 from innkeep.sources.snapshots import SnapshotStore
+from innkeep.sources.tables import load
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -25,10 +27,12 @@ def frame(folder):
 
 
 @pytest.fixture(scope="module")
-def judged(frame):
+def judged(spark, folder, frame, tmp_path_factory):
     """Verdicts of all bookings, their rows once per seq, and the accepted ones."""
-    verdicts, accepted = B.admit_bookings(frame("booking"), frame("room"), frame("guest"), frame("promotion"))
-    return verdicts, {r.seq: r for r in B._once(frame("booking")).itertuples()}, accepted
+    run = AdmissionRun(load(spark, folder), SnapshotStore(spark, root=str(tmp_path_factory.mktemp("judged"))))
+    verdicts = {r.seq: r.reason for r in run.verdicts("booking").collect()}
+    rows = {r.seq: r for r in B._once(frame("booking")).itertuples()}
+    return verdicts, rows, [rows[seq] for seq, reason in verdicts.items() if reason is None]
 
 
 @pytest.fixture()
@@ -44,7 +48,9 @@ def _outcomes(frame):
 
 def test_offers_name_the_cheapest_free_room(spark, folder, frame, judged, store):
     verdicts, rows, accepted = judged
-    rooms = frame("room").drop_duplicates()
+    rooms, in_room = frame("room").drop_duplicates(), defaultdict(list)
+    for a in accepted:
+        in_room[a.hotel_id, a.room_no].append(a)
     expected = {}
     for seq, reason in verdicts.items():
         if reason != "room_taken":
@@ -52,8 +58,7 @@ def test_offers_name_the_cheapest_free_room(spark, folder, frame, judged, store)
         r = rows[seq]
         free = []
         for room in rooms[(rooms.hotel_id == r.hotel_id) & (rooms.beds >= r.guests)].itertuples():
-            taken = any(a.seq < seq and (a.hotel_id, a.room_no) == (r.hotel_id, room.room_no)
-                        and a.check_in <= r.check_out and r.check_in <= a.check_out for a in accepted)
+            taken = any(a.seq < seq and a.check_in <= r.check_out and r.check_in <= a.check_out for a in in_room[r.hotel_id, room.room_no])
             if not taken:
                 free.append((room.nightly_rate, room.room_no))
         rate, number = min(free, default=(None, None))
