@@ -5,9 +5,11 @@ each, in general not a whole number.  Pivotal rounding makes the numbers whole:
 documents meet, and words move from one to the other at random until one of the two
 numbers is whole.  The odds are such that no document's expected number changes, and the
 total changes not at all.  The documents meet in small groups; the one of each group left
-with a fraction goes on to a group of the next level, up to one per source.  So a source
-misses its target by less than one document, and reruns agree because chance comes from
-hashes.  All of it is columns, aggregates and joins.
+with a fraction goes on to a group of the next level, up to one per source, which chance
+decides.  Documents that are large for their source go first.  What they take too much or too
+little is spread over the smaller ones, so a source misses its target by less than one of its
+smaller documents.  Reruns agree because chance comes from hashes.  All of it is columns,
+aggregates and joins.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.llm.workspace import Workspace
+from innkeep.llm.workspace import Workspace, unused_name
 
 WEIGHTS = (5, 2, 1)
 SHARE, MOST = 1.5, 2.0
+LARGE = (0.15, 0.04, 0.01)  # shares of a source's target: documents above the first are decided first, and so on
 GROUP = 32  # documents that meet in one group, on average
 _NEAR = 1e-9
 
@@ -98,18 +101,39 @@ def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), unit_key().alias("unit"))
     units = work.keep(sized.groupBy("unit", "doc_id", "source", "size").agg(F.count(F.lit(1)).alias("n")), "units")
     totals = work.keep(source_targets(units.withColumn("size", F.col("size") * F.col("n")), weights, share, most), "targets")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    same = units["source"].eqNullSafe(totals["source"])
-    wanted = units.join(totals, same).select(units["*"], "source_size", "target", "rows", rate.alias("rate"))
-    wanted = wanted.withColumn("base", F.floor(F.col("rate") + _NEAR)).withColumn("part", F.greatest(F.col("rate") - F.col("base"), F.lit(0.0)))
-
-    open_units = (
-        wanted.where((F.col("size") > 0) & (F.col("part") > _NEAR))
-        .select("source", "unit", (F.col("size") * F.col("n")).cast("double").alias("weight"), "part")
+    words = F.col("size") * F.col("n")
+    turn = sum(((words <= F.col("target") * share).cast("int") for share in LARGE), F.lit(0))
+    wanted = units.join(totals, units["source"].eqNullSafe(totals["source"])).select(units["*"], "source_size", "target", turn.alias("turn"))
+    filled = wanted.where((F.col("size") > 0) & (F.col("target") > 0))
+
+    # What each source still wants, and how many words it has left to take it from.
+    plan, decided = totals.select("source", F.col("target").alias("open"), F.col("source_size").alias("left")), None
+    turns = sorted(r["turn"] for r in filled.select("turn").distinct().collect())
+    for number in turns:
+        now = filled.where(F.col("turn") == number).select("source", "unit", words.cast("double").alias("weight"))
+        rate = F.least(F.greatest(F.col("open") / F.col("left"), F.lit(0.0)), F.lit(float(most)))
+        rated = now.join(plan, now["source"].eqNullSafe(plan["source"])).select(now["*"], rate.alias("rate"))
+        found = work.keep(_whole_numbers(work.keep(rated, f"rated{number}"), work, number), f"decided{number}")
+        decided = found if decided is None else decided.unionByName(found)
+        if number != turns[-1]:
+            spent = found.groupBy("source").agg(F.sum(F.col("copies") * F.col("weight")).alias("took"), F.sum("weight").alias("had"))
+            rest = lambda whole, part: (F.col(whole) - F.coalesce(part, F.lit(0.0))).alias(whole)
+            after = plan.join(spent, plan["source"].eqNullSafe(spent["source"]), "left")
+            plan = work.keep(after.select(plan["source"], rest("open", "took"), rest("left", "had")), f"plan{number}")
+    if decided is None:
+        return wanted.select("unit", "doc_id", "size", "n", "source", "source_size", "target", F.lit(0).cast("long").alias("copies"))
+    return wanted.join(decided.select("unit", "copies"), "unit", "left").select(
+        "unit", "doc_id", "size", "n", "source", "source_size", "target", F.coalesce("copies", F.lit(0)).cast("long").alias("copies")
     )
-    settled, level, left = None, 0, sum(r["n"] for r in open_units.groupBy("source").agg(F.count(F.lit(1)).alias("n")).groupBy().agg(F.sum("n").alias("n")).collect() if r["n"])
+
+
+def _whole_numbers(rated: DataFrame, work: Workspace, turn: int) -> DataFrame:
+    """(source, unit, weight, copies) for units (source, unit, weight, rate): each rate rounded up or down."""
+    rated = rated.withColumn("base", F.floor(F.col("rate") + _NEAR)).withColumn("part", F.greatest(F.col("rate") - F.col("base"), F.lit(0.0)))
+    open_units = rated.where(F.col("part") > _NEAR).select("source", "unit", "weight", "part")
+    settled, level, left = None, 0, open_units.count()
     while left:
-        folded = work.keep(_rounded(open_units, level), f"level{level}")
+        folded = work.keep(_rounded(open_units, level), f"level{turn}_{level}")
         done = folded.where(~F.col("open")).select("unit", "part")
         settled = done if settled is None else settled.unionByName(done)
         open_units = folded.where("open").select("source", "unit", "weight", "part")
@@ -119,12 +143,9 @@ def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most
             settled, now = settled.unionByName(last), 0
         left, level = now, level + 1
     if settled is None:
-        settled = open_units.select("unit", "part")
+        return rated.select("source", "unit", "weight", F.col("base").alias("copies"))
     taken = settled.where(F.col("part") > 0.5).select("unit", F.lit(1).alias("extra"))
-    number = F.when(F.col("size") > 0, F.col("base") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("long")
-    return wanted.join(taken, "unit", "left").select(
-        "unit", "doc_id", "size", "n", "source", "source_size", "target", number.alias("copies")
-    )
+    return rated.join(taken, "unit", "left").select("source", "unit", "weight", (F.col("base") + F.coalesce("extra", F.lit(0))).alias("copies"))
 
 
 def _rounded(open_units: DataFrame, level: int) -> DataFrame:
@@ -150,7 +171,8 @@ def unit_key() -> Column:
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each row as often as it is taken, with their own columns."""
-    number = copies(docs, **settings).where("copies > 0").select(F.col("unit").alias("_unit"), F.col("copies").alias("_copies"))
-    repeated = docs.withColumn("_unit", unit_key()).join(number, "_unit")
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return repeated.withColumn("_copy", times).select(*[F.col(f"`{c}`") for c in docs.columns])
+    unit, times, copy = (unused_name(docs, name) for name in ("unit", "times", "copy"))
+    number = copies(docs, **settings).where("copies > 0").select(F.col("unit").alias(unit), F.col("copies").alias(times))
+    repeated = docs.withColumn(unit, unit_key()).join(number, unit)
+    each = F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))
+    return repeated.withColumn(copy, each).select(*[F.col(f"`{c}`") for c in docs.columns])

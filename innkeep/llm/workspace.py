@@ -31,3 +31,11 @@ class Workspace:
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores in front as it takes to be no column of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
