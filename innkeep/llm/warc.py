@@ -29,6 +29,7 @@ from innkeep.operators.admission import ship_package
 
 REVISIT_BYTES = 1000
 RANGE_BYTES = 16 << 20
+TASK_BYTES = 64 << 20  # archives read by one task, where there is more than every core can share
 MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1 << 18
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -49,6 +50,8 @@ def with_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
         hashed.where(F.col("payload_bytes") >= least).groupBy("payload_digest")
         .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("payload_digest", "first")
     )
+    # Stored first, so that Spark knows how few they are before it plans the join with all payloads.
+    shared = Workspace(pages.sparkSession).keep(shared, "shared")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     return hashed.join(shared, "payload_digest", "left").withColumn("refers_to", refers).drop("first")
 
@@ -195,8 +198,10 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYT
                 if rows:
                     yield _batch(rows)
 
-    # Each range is a row; spreading them lets every task take a few.
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(run, RECORDS)
+    # Ranges are tiny rows that stand for much work.  A stated number keeps Spark from merging them into one task.
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    return ranges.repartition(tasks).mapInArrow(run, RECORDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
