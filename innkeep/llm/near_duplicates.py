@@ -8,8 +8,10 @@ later step can change the signature, so most documents need two or three steps.
 Documents that agree in a band of the signature are candidates.  Documents with equal sets
 count once.  Each candidate is first compared with the one it shares most bands with; the
 links found join documents to components.  After that only candidates in different
-components are still compared, so a large group of near copies never needs all its pairs.
-Every link is confirmed on the full sets.
+components are still compared.  Bands that few documents share list their pairs.  Documents
+of wider bands meet in tiles, where one matrix product counts what all sets of two tiles
+have in common, and only the components joined are returned, never the pairs.  Every link
+is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ BANDS, ROWS = 32, 5  # at a similarity of 0.8 they miss one pair in 300,000
 SHINGLE, PERCENT = 5, 80
 _RANK = 48  # bits of a value below its step
 _SLOTS = BANDS * ROWS
+LISTED = 8  # members of a band that lists its pairs
+TILE_ROWS, TILE_ELEMENTS = 512, 500_000  # sets in a tile, and their elements together
+_COLUMNS = 2048  # elements in one matrix product
 _PER_LONG = 16  # a sketch keeps four bits of each slot, so many of them to a 64-bit number
 
 
@@ -178,10 +183,86 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """(key, node, n, label) of the buckets that hold more than one component."""
+    """(key, node, n, label, least, size) of the buckets that hold more than one component."""
     placed = members.join(labels, "node", "left").select("key", "node", "n", F.coalesce("label", "node").alias("label"))
-    several = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
-    return placed.join(several.select("key"), "key")
+    several = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("size"))
+    return placed.join(several.where("least <> most").drop("most"), "key")
+
+
+def _tiles(grouped: DataFrame) -> DataFrame:
+    """(group, node, label, tile, own): tiles of bounded size; `own` names the component that has a tile for itself."""
+    load = F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n") / TILE_ELEMENTS)
+    held = grouped.groupBy("group", "label").agg(load.alias("load"))
+    large = F.col("load") > 0.25
+    shared = held.groupBy("group").agg(F.sum(F.when(~large, F.col("load"))).alias("shared"))
+    alone = F.xxhash64("group", "label", F.pmod(F.xxhash64("node"), F.ceil("load")))
+    mixed = F.xxhash64("group", F.pmod(F.xxhash64("label"), F.ceil("shared")))
+    return grouped.join(held, ["group", "label"]).join(shared, "group").select(
+        "group", "node", "label", F.when(large, alone).otherwise(mixed).alias("tile"), F.when(large, F.col("label")).alias("own")
+    )
+
+
+def shared_elements(row: np.ndarray, element: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many elements each set of `one` shares with each of `two`; both list row numbers."""
+    _, code, times = np.unique(element, return_inverse=True, return_counts=True)
+    common = times > 1
+    keep = common[code]
+    row, code = row[keep], (np.cumsum(common) - 1)[code[keep]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    found = np.zeros((len(one), len(two)))
+    for start in range(0, int(common.sum()), _COLUMNS):
+        a, b = np.searchsorted(code, [start, start + _COLUMNS])
+        holds = np.zeros((max(one.max(), two.max()) + 1, _COLUMNS), np.float32)
+        holds[row[a:b], code[a:b] - start] = 1
+        found += holds[one] @ holds[two].T
+    return found
+
+
+def joined_labels(near: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and the least label that each reaches, where near[i, j] links one[i] with two[j]."""
+    names, code = np.unique(np.concatenate([one, two]), return_inverse=True)
+    one, two = code[: len(one)], code[len(one):]
+    least = np.arange(len(names))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, one, np.where(near, least[two][None, :], len(names)).min(axis=1))
+        np.minimum.at(least, two, np.where(near, least[one][:, None], len(names)).min(axis=0))
+        least = least[least]
+        if (least == before).all():
+            moved = least < np.arange(len(names))
+            return names[moved], names[least[moved]]
+
+
+def _joined_in_tiles(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): components of one group that links join, for members (group, node, label, n).
+
+    Any two tiles of a group meet in one task, unless both hold the same component only.
+    """
+    placed = _tiles(grouped)
+    tiles = placed.select("group", "tile", "own").distinct()
+    other = tiles.select("group", F.col("tile").alias("two"), F.col("own").alias("own_two"))
+    pairs = tiles.withColumnRenamed("tile", "one").join(other, "group").where(
+        (F.col("one") <= F.col("two")) & ~F.coalesce(F.col("own") == F.col("own_two"), F.lit(False))
+    )
+    side = lambda name, second: F.struct(F.col(name).alias("tile"), F.lit(second).alias("second"))
+    sides = F.when(F.col("one") == F.col("two"), F.array(side("one", False))).otherwise(F.array(side("one", False), side("two", True)))
+    sent = pairs.select("one", "two", F.explode(sides).alias("side")).select("one", "two", "side.*")
+    members = placed.select("tile", "node", "label").join(sets, "node")
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("elements").to_pylist()]
+        size = np.array([len(x) for x in sets])
+        second, label = table.column("second").to_numpy(), table.column("label").to_numpy()
+        one = np.flatnonzero(~second)
+        two = np.flatnonzero(second) if second.any() else one
+        shared = shared_elements(np.repeat(np.arange(len(sets)), size), np.concatenate(sets), one, two)
+        near = 100 * shared >= percent * (size[one][:, None] + size[two][None, :] - shared)
+        src, dst = joined_labels(near, label[one], label[two])
+        return pa.table({"src": src, "dst": dst})
+
+    met = sent.join(members, "tile").select("one", "two", "second", "label", "elements")
+    return met.groupBy("one", "two").applyInArrow(run, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -227,18 +308,26 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
             labels = component_labels(links)
             work.drop(f"apart{turn}")
 
-    # Candidates still in different components: pairs of components in a bucket, then their members.
-    parts = apart.select("key", "label").distinct()
-    met = parts.join(parts.select("key", F.col("label").alias("other")), "key").where("label < other")
-    apart = apart.join(reps.select("node", "sketch"), "node")
-    one = apart.select("key", "label", F.col("node").alias("src"), F.col("n").alias("n_src"), F.col("sketch").alias("sketch_src"))
-    two = apart.select("key", F.col("label").alias("other"), F.col("node").alias("dst"), F.col("n").alias("n_dst"), F.col("sketch").alias("sketch_dst"))
+    # Wide buckets join their components to groups, whose members meet in tiles.
+    wide = apart.where(F.col("size") > LISTED)
+    chained = component_labels(wide.select(F.col("label").alias("src"), F.col("least").alias("dst")).distinct())
+    apart = apart.join(chained.select(F.col("node").alias("label"), F.col("label").alias("group")), "label", "left")
+    grouped = apart.where(F.col("size") > LISTED).select("group", "node", "label", "n").distinct()
+    met = work.keep(_joined_in_tiles(grouped, sets, percent), "met")
+
+    # The other candidates are listed, unless both have met in a tile.
+    in_tiles = grouped.select("node", F.lit(True).alias("tiled"))
+    few = apart.where(F.col("size") <= LISTED).join(in_tiles, "node", "left").join(reps.select("node", "sketch"), "node")
+    few = few.withColumn("group", F.when(F.col("tiled"), F.col("group")))
+    columns = ("label", "n", "sketch", "group")
+    one = few.select("key", F.col("node").alias("src"), *[F.col(c).alias(f"{c}_src") for c in columns])
+    two = few.select("key", F.col("node").alias("dst"), *[F.col(c).alias(f"{c}_dst") for c in columns])
     close = F.least("n_src", "n_dst") * 100 >= F.greatest("n_src", "n_dst") * percent
-    close = close & may_be_similar("sketch_src", "sketch_dst", percent)
-    left = met.join(one, ["key", "label"]).join(two, ["key", "other"]).where(close).select("src", "dst").distinct()
+    close = close & (F.col("label_src") < F.col("label_dst")) & F.coalesce(F.col("group_src") != F.col("group_dst"), F.lit(True))
+    left = one.join(two, "key").where(close & may_be_similar("sketch_src", "sketch_dst", percent)).select("src", "dst").distinct()
     more = work.keep(_confirmed(left, sets, percent), "more")
     work.drop("sets", "members", f"apart{turn}")
-    labels = component_labels(links.unionByName(joined).unionByName(more))
+    labels = component_labels(links.unionByName(joined).unionByName(met).unionByName(more))
 
     named = labels.join(reps.select("node", "doc_id"), "node")
     least = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))

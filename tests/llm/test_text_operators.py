@@ -67,9 +67,8 @@ def test_plan_fills_gaps_exactly():
     assert plan[:, 3].max() + 1 == 4  # 33 tokens
 
 
-@pytest.mark.parametrize("width", [1, 2, 5])
-def test_near_duplicates_equal_brute_force(docs, width):
-    rows = docs.collect()
+def plain_groups(rows, width):
+    """Sorted (doc_id, set size, component) by comparing every pair of rows, and the sort key."""
     sets = []
     for r in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
@@ -87,11 +86,42 @@ def test_near_duplicates_equal_brute_force(docs, width):
         groups.setdefault(root[i], []).append(i)
     least = {i: rows[g[0]].doc_id for g in groups.values() for i in g}
     key = lambda x: tuple((v is not None, v or 0) for v in x)
-    expected = sorted(((rows[i].doc_id, len(sets[i]), least[i]) for i in order), key=key)
+    return sorted(((rows[i].doc_id, len(sets[i]), least[i]) for i in order), key=key), key
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_near_duplicates_equal_brute_force(docs, width):
+    expected, key = plain_groups(docs.collect(), width)
     found = near_duplicates.near_duplicates(docs, width=width).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=key) == expected
 
 
+@pytest.mark.parametrize("tile", [4, 512])
+def test_copies_just_below_the_limit_meet_in_tiles(spark, monkeypatch, tile):
+    """Many edits of one text, most of them too far from each other to be linked."""
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", tile)
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(150):
+        words = BASE.split()
+        for at in rng.choice(len(words), int(rng.integers(3, 9)), replace=False):
+            words[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(words), "en", "a", ""))
+    docs = spark.createDataFrame(rows, DOCS)
+    expected, key = plain_groups(docs.collect(), 2)
+    assert 10 < len({x[2] for x in expected}) < 140
+    found = near_duplicates.near_duplicates(docs, width=2).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=key) == expected
+
+
+def test_shared_elements_counts_common_elements():
+    sets = [{1, 2, 3}, {2, 3, 4}, {9}, {1, 2, 3, 4, 9}]
+    row = np.repeat(np.arange(4), [len(x) for x in sets])
+    element = np.array([e for x in sets for e in sorted(x)], dtype=np.uint64)
+    found = near_duplicates.shared_elements(row, element, np.array([0, 1]), np.array([2, 3]))
+    assert found.tolist() == [[0, 3], [0, 3]]
+
+
 def test_only_copies_are_dropped(spark):
     other, third = BASE.replace("word", "term"), BASE.replace("word", "name")
     rows = [
@@ -131,6 +161,26 @@ def test_mix_meets_targets_and_limits(docs, spark):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_small_documents_make_up_for_large_ones(spark):
+    """One document holds a third of its source, and three hold a tenth each."""
+    sizes = [600, 180, 180, 180] + [7 + i % 11 for i in range(55)]
+    rows = [(100 * s + i, "w " * n, "en", f"source{s}", "") for s in range(12) for i, n in enumerate(sizes)]
+    taken, target = {}, {}
+    for r in mixing.copies(spark.createDataFrame(rows, DOCS)).collect():
+        assert 0 <= r.copies <= 2
+        taken[r.source] = taken.get(r.source, 0) + r.copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] - t) <= 0.05 * t for s, t in target.items())
+
+
+def test_own_columns_survive(spark, docs):
+    """Columns named like those that the jobs add for themselves."""
+    named = docs.selectExpr("*", "1 AS key", "2 AS _key", "3 AS unit", "4 AS times", "5 AS copy", "6 AS _copies", "7 AS n", "8 AS `row`")
+    for found in (mixing.mixed(named), corpus_pipeline.drop_near_copies(spark, named, "")):
+        assert found.columns == named.columns
+        assert {tuple(r)[5:] for r in found.collect()} == {(1, 2, 3, 4, 5, 6, 7, 8)}
+
+
 def test_edited_fingerprints(docs):
     rows = {r.doc_id: r for r in simhash.edited_fingerprints(docs, pieces=3).collect()}
     assert len(rows) == 9 and simhash.edited_fingerprints(docs, pieces=3).count() == 10
@@ -182,6 +232,15 @@ def test_archives_round_trip(spark):
         assert all(bytes(found[i].payload) == (html or "").encode() for i, _, html in rows if i != 1)
 
 
+def test_several_tasks_read_archives(spark):
+    from pyspark.sql import functions as F
+
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.repeat(F.lit("text "), 20).alias("html"))
+    manifest, folder = warc.archive(pages.repartition(4))
+    found = warc.read_archives(manifest, folder, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 1 and sum(r["count"] for r in found) == 200
+
+
 def test_reader_skips_magic_inside_a_member():
     member = warc.record(1, "u", b"x", "00" * 20, None)
     fake = gzip.compress(b"no record")
