@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innkeep.llm import mixing, near_duplicates, packing, quality, toxicity
 from innkeep.llm.queries import learnable, ratings, table, tokenizer_definition
-from innkeep.llm.workspace import Workspace
+from innkeep.llm.workspace import Workspace, unused_name
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +31,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The least doc_id stays.  Rows are told apart by id and text, so different texts with one id or none all count.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    groups = found.groupBy(F.col("doc_id").alias("_key"), "component_id").agg(F.count(F.lit(1)).alias("_n"))
-    least = F.min(F.struct("doc_id", "_key", "_n")).alias("least")
-    kept = groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("component_id").agg(least).select("least._key", "least._n")
-    once = keyed.join(kept.where("_n = 1"), "_key", "left_semi")
-    repeated = keyed.join(kept.where("_n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
-    return once.unionByName(repeated).drop("_key")
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = near_duplicates.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    groups = found.groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = keyed.select(F.col(key).alias("row"), "doc_id").distinct()
+    least = F.min(F.struct("doc_id", "row", "n")).alias("least")
+    kept = groups.join(ids, "row").groupBy("component_id").agg(least).select(F.col("least.row").alias(key), F.col("least.n").alias("n"))
+    once = keyed.join(kept.where("n = 1"), key, "left_semi")
+    repeated = keyed.join(kept.where("n > 1"), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(repeated).drop(key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
