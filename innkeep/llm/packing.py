@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,11 @@ PARTS = 1024
 _RANK_BITS = 42
 
 
-# Marks after a word that such a tokenizer always keeps apart from the letters before them.
-_CLOSING = ".,;:!?%$&*#"
+# Such a tokenizer always parts a Latin letter from these marks, so a space between them changes no id.
+# The letter U+0130 is left out: in lower case it ends with a combining mark, which stays with the next one.
+_MARK_AFTER_LETTER = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([.,;:!?%$&*#])"
+_BETWEEN = "0"  # a word that stands between others when many are encoded at once
+_TOGETHER = 256
 
 
 class WordTokenizer:
@@ -48,56 +52,60 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model, self.limit = Tokenizer.from_str(definition), limit
+        self.between = self.model.encode(_BETWEEN, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
-        self.number, self.ids, self.first, self.size = {}, array("I"), array("q"), array("q")
-
-    def _add(self, word: str, ids: list[int] | array) -> None:
-        self.number[word] = len(self.first)
-        self.first.append(len(self.ids))
-        self.size.append(len(ids))
-        self.ids.extend(ids)
-
-    def _ids(self, word: str) -> array:
-        at = self.number[word]
-        return self.ids[self.first[at] : self.first[at] + self.size[at]]
+        self.number, self.ids, self.size = {}, np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        found = [x.ids for x in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum())), size
+
+    def _encoded_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words without `_BETWEEN`, many to a text."""
+        texts = [f" {_BETWEEN} ".join([*words[i : i + _TOGETHER], ""]) for i in range(0, len(words), _TOGETHER)]
+        ids, _ = self._encoded(texts)
+        ends = np.flatnonzero(ids == self.between[0])
+        if len(ends) != len(words):
+            return self._encoded(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _learn(self, words: list[str]) -> None:
-        whole, joined = {}, []
-        for word in words:
-            if word in self.number:
-                continue
-            stem = word.rstrip(_CLOSING)
-            if len(stem) < len(word) and stem.isalpha():
-                joined.append((word, stem))
-                whole |= {x: None for x in (stem, word[len(stem) :]) if x not in self.number}
-            else:
-                whole[word] = None
-        found = self.model.encode_batch_fast(list(whole), add_special_tokens=False) if whole else []
-        for word, encoded in zip(whole, found):
-            self._add(word, encoded.ids)
-        for word, stem in joined:
-            self._add(word, self._ids(stem) + self._ids(word[len(stem) :]))
+        new = [w for w in words if w not in self.number]
+        if len(self.between) == 1:
+            alone = [w for w in new if _BETWEEN in w]
+            new = [w for w in new if _BETWEEN not in w]
+            parts = [(new, self._encoded_together), (alone, self._encoded)]
+        else:
+            parts = [(new, self._encoded)]
+        for some, encode in parts:
+            if some:
+                ids, size = encode(some)
+                self.number.update(zip(some, range(len(self.size), len(self.size) + len(some))))
+                self.ids, self.size = np.concatenate([self.ids, ids]), np.concatenate([self.size, size])
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text closed by `end_id`, and where each text begins."""
         if len(self.number) > self.limit:
             self._forget()
-        words = split_words(texts)
+        words = split_words(pc.replace_substring_regex(texts, _MARK_AFTER_LETTER, r"\1 \2"))
         distinct = words.distinct.to_pylist()
         self._learn(distinct)
-        number = np.fromiter((self.number[w] for w in distinct), np.int64, len(distinct))[words.code]
-        size = np.array(self.size, dtype=np.int64)[number]
+        number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.code]
+        size = self.size[number]
         counts = np.bincount(words.row, weights=size, minlength=words.rows).astype(np.int64)
         begins = np.concatenate([[0], np.cumsum(counts + 1)])
         # Token k of all words lands k places on, plus one for the closing id of each earlier text.
-        source = np.repeat(np.array(self.first, dtype=np.int64)[number] - (np.cumsum(size) - size), size)
+        first = np.cumsum(self.size) - self.size
+        source = np.repeat(first[number] - (np.cumsum(size) - size), size)
         source += np.arange(len(source))
         ids = np.full(begins[-1], end_id, dtype=np.uint32)
         inner = np.ones(len(ids), dtype=bool)
         inner[begins[1:] - 1] = False
-        ids[inner] = np.array(self.ids, dtype=np.uint32)[source]
+        ids[inner] = self.ids[source]
         return ids, begins
 
 

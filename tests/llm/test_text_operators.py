@@ -89,6 +89,21 @@ def plain_groups(rows, width):
     return sorted(((rows[i].doc_id, len(sets[i]), least[i]) for i in order), key=key), key
 
 
+def test_word_ids_equal_the_plain_tokenizer():
+    """Made-up texts with marks, digits, contractions, control strings and letters that change when normalised."""
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_definition()
+    texts = [
+        "It's 10.5% of 2,000! don't. a<|endoftext|>. <|startoftext|>", "0 00 a0b x.y.z", "na\u00efve, \u03a3\u0391\u03a3. e\u0301. x.\u0301y",
+        "\u00a0x\u2003y. \u0130. \u2160. \u0958. \u6f22,\u5b57", "", None, "x" * 3000 + "." * 50, "\u0660\u0660 \uff10 \ufb01!",
+    ]
+    ids, begins = packing.WordTokenizer(definition)(pa.array(texts, pa.string()), 1)
+    plain = Tokenizer.from_str(definition)
+    for text, first, last in zip(texts, begins, begins[1:]):
+        assert ids[first:last].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_near_duplicates_equal_brute_force(docs, width):
     expected, key = plain_groups(docs.collect(), width)
