@@ -1,7 +1,7 @@
 """Handing out vacated rooms to the cleaners of their hotel.
 
 Most cleaners work in one hotel.  Their free places on a day and the day's rooms are numbered
-per hotel, and equal numbers meet, so each hotel and day is settled by a join.  Cleaners of
+per hotel, and equal numbers meet, so each hotel and day is settled in its own row.  Cleaners of
 several hotels can take a room in only one of them at a time.  The rooms still open in hotels
 that share cleaners are therefore handed out together, one day at a time.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import code
@@ -31,26 +31,32 @@ def rooms_to_clean(bookings: DataFrame, shifts: DataFrame) -> DataFrame:
     return vacated.join(shifts.select(*ROOM_DAY), ROOM_DAY, "left_anti")
 
 
-def free_cleaners(rooms: DataFrame, staff: DataFrame, shifts: DataFrame, cap: int = CLEANING_CAP) -> DataFrame:
-    """(hotel_id, day, eid, held, shared): cleaners who can take more rooms, for each hotel and day with open rooms.
+def free_cleaners(days: DataFrame, cleaners: DataFrame, shifts: DataFrame, cap: int = CLEANING_CAP) -> DataFrame:
+    """(hotel_id, day, eid, held): cleaners who can take more rooms on the given days of their hotels.
 
-    `held` counts the rooms they clean that day already, in any hotel; `shared` marks cleaners of several hotels.
+    `held` counts the rooms they clean that day already, in any hotel.
     """
-    cleaners = staff.where("role = 'cleaner' and hotel_id is not null").select(code("employee_id").alias("eid"), "hotel_id").distinct()
-    several = cleaners.groupBy("eid").agg((F.count(F.lit(1)) > 1).alias("shared"))
     load_of = shifts.groupBy(code("employee_id").alias("eid"), "day").agg(F.count(F.lit(1)).alias("held"))
-    there = rooms.select("hotel_id", "day").distinct().join(cleaners.join(several, "eid"), "hotel_id")
-    return there.join(load_of, ["eid", "day"], "left").withColumn("held", F.coalesce("held", F.lit(0))).where(F.col("held") < cap)
+    there = days.join(cleaners, "hotel_id").join(load_of, ["eid", "day"], "left")
+    return there.withColumn("held", F.coalesce("held", F.lit(0))).where(F.col("held") < cap)
+
 
+def _by_number(rooms: DataFrame, cleaners: DataFrame, shifts: DataFrame, cap: int) -> DataFrame:
+    """Rooms with the cleaner whose free place has the same number; the cleaner with the fewest rooms comes first.
 
-def _by_number(rooms: DataFrame, cleaners: DataFrame, cap: int) -> DataFrame:
-    """Rooms with the cleaner whose free place has the same number; the cleaner with the fewest rooms comes first."""
-    room_order = Window.partitionBy("hotel_id", "day").orderBy("room_no")
-    place_order = Window.partitionBy("hotel_id", "day").orderBy("nth", "eid")
-    places = cleaners.withColumn("nth", F.explode(F.sequence(F.col("held") + 1, F.lit(cap))))
-    places = places.select("hotel_id", "day", "eid", F.row_number().over(place_order).alias("number"))
-    numbered = rooms.withColumn("number", F.row_number().over(room_order))
-    return numbered.join(places, ["hotel_id", "day", "number"], "left").select(*ROOM_DAY, "eid")
+    A hotel's cleaners are one list, and so are the rooms of a hotel and day.  The places are numbered inside
+    the row of that day, so they never become rows of their own.
+    """
+    crews = cleaners.groupBy("hotel_id").agg(F.sort_array(F.collect_list("eid")).alias("crew"))
+    load_of = shifts.groupBy(code("employee_id").alias("eid"), "day").agg(F.count(F.lit(1)).cast("int").alias("held"))
+    busy = load_of.join(cleaners, "eid").groupBy("hotel_id", "day").agg(F.map_from_entries(F.collect_list(F.struct("eid", "held"))).alias("busy"))
+    days = rooms.groupBy("hotel_id", "day").agg(F.sort_array(F.collect_list("room_no")).alias("room_nos"))
+    days = days.join(busy, ["hotel_id", "day"], "left").join(crews, "hotel_id", "left")
+    held = lambda eid: F.coalesce(F.try_element_at("busy", eid), F.lit(0))
+    nth_places = lambda nth: F.filter("crew", lambda eid: held(eid) < nth)
+    places = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(cap)), nth_places))
+    numbered = days.withColumn("places", places).select("hotel_id", "day", "places", F.posexplode("room_nos").alias("number", "room_no"))
+    return numbered.select(*ROOM_DAY, F.get("places", F.col("number")).alias("eid"))
 
 
 def _hand_out(cap: int):
@@ -79,15 +85,18 @@ def cleaning_roster(bookings: DataFrame, shifts: DataFrame, staff: DataFrame, ca
     `bookings` and `shifts` are accepted ones.  Nobody gets more than `cap` rooms a day, those of `shifts` included.
     """
     ship_package()
-    rooms = materialise(rooms_to_clean(bookings, shifts))
-    cleaners = materialise(free_cleaners(rooms, staff, shifts, cap))
-    given = materialise(_by_number(rooms, cleaners.where("not shared"), cap))
-    shared = cleaners.where("shared")
-    hotels = shared.select(F.col("hotel_id").cast("string").alias("node"), "hotel_id", "eid").distinct()
+    cleaners = staff.where("role = 'cleaner' and hotel_id is not null").select(code("employee_id").alias("eid"), "hotel_id").distinct()
+    several = cleaners.groupBy("eid").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    cleaners = materialise(cleaners.join(several, "eid"))
+    given = materialise(_by_number(rooms_to_clean(bookings, shifts), cleaners.where("not shared"), shifts, cap))
+    shared = cleaners.where("shared").select("hotel_id", "eid")
+    hotels = shared.withColumn("node", F.col("hotel_id").cast("string"))
     groups = materialise(linked_groups(hotels, "node", [["eid"]]).select("hotel_id", "group").distinct())
     open_rooms = given.where("eid is null").join(groups, "hotel_id")
     schema = given.select(*ROOM_DAY, "eid").schema
-    crews = shared.join(groups.withColumnRenamed("group", "crew"), "hotel_id")
+    # Shared cleaners take rooms of any hotel in their group, so they are needed on every day with an open room there.
+    open_days = open_rooms.select("group", "day").distinct().join(groups, "group").select("hotel_id", "day", F.col("group").alias("crew"))
+    crews = materialise(free_cleaners(open_days, shared, shifts, cap))
     late = open_rooms.groupBy("group", "day").cogroup(crews.groupBy("crew", "day")).applyInPandas(_hand_out(cap), schema)
     settled = given.join(groups.withColumn("linked", F.lit(True)), "hotel_id", "left").where("eid is not null or linked is null")
     return settled.select(*ROOM_DAY, F.col("eid").alias("employee_id")).unionByName(late.withColumnRenamed("eid", "employee_id"))

@@ -11,6 +11,7 @@ import pytest
 import brute_admission as B
 from innkeep.plans import rebooking as R
 from innkeep.plans.admission import AdmissionRun
+from innkeep.plans import roster as roster_plan
 from innkeep.plans.roster import cleaning_roster, fill_cleaning_roster_job
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import load
@@ -147,3 +148,14 @@ def test_roster_shares_cleaners_between_hotels(spark):
     roster = cleaning_roster(bookings, shifts, staff).collect()
     _check_roster(roster, bookings.collect(), shifts.collect(), staff.collect())
     assert sum(r.employee_id is not None for r in roster if r.day == day) == 5 + 2 + 6
+
+
+def test_free_places_are_numbered_inside_the_row_of_their_day(spark):
+    """Invented hotel with 50 cleaners: its 300 free places must not become rows that a join then has to hold."""
+    day = dt.date(2024, 5, 1)
+    rooms = spark.createDataFrame([(1, day, 7), (1, day, 3)], "hotel_id long, day date, room_no int")
+    cleaners = spark.createDataFrame([(f"c{n:02}", 1) for n in range(50)], "eid string, hotel_id long")
+    shifts = spark.createDataFrame([(1, day, 9, "c00")], "hotel_id long, day date, room_no int, employee_id string")
+    given = roster_plan._by_number(rooms, cleaners, shifts, 6)
+    assert sorted((r.room_no, r.eid) for r in given.collect()) == [(3, "c01"), (7, "c02")]
+    assert "explode(sequence" not in given._jdf.queryExecution().optimizedPlan().toString()
