@@ -1,75 +1,54 @@
 """Free rooms per hotel and night, kept current while bookings and cancellations stream in.
 
 The first query admits bookings.  The second reads the bookings it accepts together with the
-front desk's notes, and keeps one state per booking code: the stay, and the latest note on it.
-A cancellation may thus come before its booking, or be taken back later.  Each time a stay
-starts or stops to count, its nights change by one, and only these changes are written.
+front desk's notes, and adds what each micro-batch says about a booking code to one table.  A
+cancellation may thus come before its booking, or be taken back later: the latest note counts,
+whenever it arrived.  Neither query holds the stays in memory between micro-batches.
 Accepted stays of a room never share a night, so their number is the number of rooms taken.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from innkeep.functions.text import code
-from innkeep.operators.admission import ship_package
-from innkeep.operators.rows import materialise
 from innkeep.plans.rebooking import OUTCOMES
 from innkeep.schema import SCHEMAS
 from innkeep.sources.tables import Tables, load
 from innkeep.streaming.common import BatchTables, StreamRoot, feed_stream
 from innkeep.streaming.streamed_admission import start_admission
 
-_STATE = "hotel_id long, check_in date, check_out date, note_seq long, cancelled boolean"
-_STEPS = "hotel_id long, check_in date, check_out date, stays long, occupied long"
+# The nights that a booking code was given, and the latest note on it; either may be missing in a micro-batch.
 NIGHTS = T.StructType([
-    T.StructField("hotel_id", T.LongType()), T.StructField("night", T.DateType()),
-    T.StructField("stays", T.LongType()), T.StructField("occupied", T.LongType()),
+    T.StructField("code", T.StringType()), T.StructField("hotel_id", T.LongType()), T.StructField("check_in", T.DateType()),
+    T.StructField("check_out", T.DateType()), T.StructField("note_seq", T.LongType()), T.StructField("cancelled", T.BooleanType()),
 ])
 
 
-def follow_stay(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in what is new about one booking code and returns how its share of the counts changed."""
-    hotel, start, end, note_seq, cancelled = state.get if state.exists else (None, None, None, -1, False)
-    before = (hotel is not None, hotel is not None and not cancelled)
-    for part in parts:
-        for row in part.itertuples(index=False):
-            if row.is_note:
-                if row.seq > note_seq:
-                    note_seq, cancelled = row.seq, row.cancelled
-            else:  # copies of a booking agree
-                hotel, start, end = int(row.hotel_id), row.check_in, row.check_out
-    state.update((hotel, start, end, int(note_seq), bool(cancelled)))
-    after = (hotel is not None, hotel is not None and not cancelled)
-    if after != before:
-        steps = [int(b) - int(a) for a, b in zip(before, after)]
-        yield pd.DataFrame([(hotel, start, end, *steps)], columns=["hotel_id", "check_in", "check_out", "stays", "occupied"])
-
-
-def stay_steps(accepted: DataFrame, events: DataFrame) -> DataFrame:
-    """The stream of changes to what stays count for."""
-    ship_package()
-    bookings = accepted.select(
-        code("booking_code").alias("code"), F.lit(False).alias("is_note"), "seq", "hotel_id", "check_in", "check_out", F.lit(False).alias("cancelled")
-    )
+def stay_news(accepted: DataFrame, events: DataFrame) -> DataFrame:
+    """The stream of accepted stays and of notes on them."""
+    bookings = accepted.select(code("booking_code").alias("code"), "hotel_id", "check_in", "check_out")
     notes = events.where(F.col("event").isin(*OUTCOMES)).select(
-        code("booking_code").alias("code"), F.lit(True).alias("is_note"), "seq", (F.col("event") == "cancelled").alias("cancelled")
+        code("booking_code").alias("code"), F.col("seq").alias("note_seq"), (F.col("event") == "cancelled").alias("cancelled")
     )
-    both = bookings.unionByName(notes, allowMissingColumns=True)
-    return both.groupBy("code").applyInPandasWithState(follow_stay, _STEPS, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return bookings.unionByName(notes, allowMissingColumns=True)
+
+
+def by_code(news: DataFrame) -> DataFrame:
+    """One row per booking code: its stay (copies of a booking agree) and its latest note."""
+    stay = [F.max(c).alias(c) for c in ("hotel_id", "check_in", "check_out")]
+    return news.groupBy("code").agg(*stay, F.max(F.struct("note_seq", "cancelled")).alias("note")).select("code", "hotel_id", "check_in", "check_out", "note.*")
 
 
 def rooms_free(nights: BatchTables, rooms: DataFrame) -> DataFrame:
     """Rooms taken and free per hotel and night as of the last micro-batch; may be read while the stream runs."""
     total = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
-    sums = nights.read("nights").groupBy("hotel_id", "night").agg(F.sum("stays").alias("stays"), F.sum("occupied").alias("rooms_occupied"))
-    known = sums.where("stays > 0").join(total, "hotel_id")
+    stays = by_code(nights.read("nights")).where("hotel_id is not null").select(
+        "hotel_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"), (~F.coalesce("cancelled", F.lit(False))).alias("taken")
+    )
+    known = stays.groupBy("hotel_id", "night").agg(F.count_if("taken").alias("rooms_occupied")).join(total, "hotel_id")
     return known.select("hotel_id", "night", "rooms_occupied", (F.col("rooms") - F.col("rooms_occupied")).alias("rooms_free"))
 
 
@@ -79,20 +58,16 @@ def stream_rooms_free(static: Tables, root: StreamRoot, folder: str, files_per_t
     nights = root.tables("rooms_free", {"nights": NIGHTS})
 
     def add_nights(batch: DataFrame, batch_id: int) -> None:
-        steps = materialise(batch)  # read in full also on a replay, for the state behind it
-        if nights.committed(batch_id):
-            return
-        each = steps.select("hotel_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"), "stays", "occupied")
-        sums = each.groupBy("hotel_id", "night").agg(F.sum("stays").alias("stays"), F.sum("occupied").alias("occupied"))
-        nights.write(batch_id, {"nights": sums})
+        if not nights.committed(batch_id):
+            nights.write(batch_id, {"nights": batch})
 
     admission, admitted = start_admission(static, "booking", root, folder, files_per_trigger=files_per_trigger)
     try:
         if root.ends:
             admission.awaitTermination()
         source = spark.readStream.schema(SCHEMAS["booking"]).option("recursiveFileLookup", "true")
-        steps = stay_steps(source.parquet(f"{admitted.path}/accepted"), feed_stream(spark, folder, "stay_event", files_per_trigger))
-        counting = root.start(steps.writeStream.foreachBatch(add_nights), "rooms_free")
+        news = stay_news(source.parquet(f"{admitted.path}/accepted"), feed_stream(spark, folder, "stay_event", files_per_trigger))
+        counting = root.start(news.writeStream.foreachBatch(add_nights), "rooms_free")
         try:
             admission.awaitTermination()
             counting.awaitTermination()

@@ -181,6 +181,12 @@ def test_rooms_free_runs_until_stopped(spark, small, tmp_path):
     assert got == expected and not running.is_alive()
 
 
+def test_rooms_free_holds_no_stays_between_micro_batches(spark, small, tmp_path):
+    availability.stream_rooms_free_job(spark, small, root=str(tmp_path / "s"))
+    kept = tmp_path / "s" / "_checkpoints" / "rooms_free"
+    assert (kept / "commits").is_dir() and not (kept / "state").exists()
+
+
 class Stopped(Exception):
     pass
 
