@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import money
 from innkeep.functions.text import code
-from innkeep.operators.rows import once_per_seq
-from innkeep.plans.admission import AdmissionRun, admit_booking_rows, booking_requests
+from innkeep.operators.rows import materialise, once_per_seq
+from innkeep.plans.admission import AdmissionRun, admit_booking_rows
 from innkeep.plans.billing import booking_total_columns, booking_totals, first_requests
 from innkeep.plans.payroll import PAID_HOURS
 from innkeep.schema import MONEY
@@ -100,9 +100,8 @@ def append_admitted(t: Tables, stored: DataFrame, batch: DataFrame, store: Snaps
     The merged store is written as a new snapshot; the one read is never overwritten.
     """
     stored_rows = stored.withColumn("code", code("booking_code"))
-    fresh = batch.join(stored.select("seq"), "seq", "left_anti")
-    requests = booking_requests(t.with_tables(booking=fresh))
-    result = admit_booking_rows(t, stored=stored_rows, requests=requests)
+    fresh = materialise(batch.join(stored.select("seq"), "seq", "left_anti"))
+    result = admit_booking_rows(t.with_tables(booking=fresh), stored=stored_rows)
     accepted = result.accepted().select(*STORE_COLUMNS)
     merged = stored.select(*STORE_COLUMNS).unionByName(accepted)
     return store.write(merged, name, sort_within=["seq"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.text import code
 from innkeep.operators.rows import materialise, once_per_seq
-from innkeep.plans.admission import AdmissionRun, admit_booking_rows, booking_requests
+from innkeep.plans.admission import AdmissionRun, admit_booking_rows
 from innkeep.schema import SCHEMAS
 from innkeep.sources.snapshots import SnapshotStore
 from innkeep.sources.tables import Tables, load
@@ -91,8 +91,8 @@ def regrant(t: Tables, bookings: DataFrame, refused: DataFrame) -> tuple[DataFra
     cancelled = stay_outcomes(t["stay_event"]).where("outcome = 'cancelled'")
     remaining = materialise(bookings.join(cancelled, code("booking_code") == cancelled["code"], "left_anti"))
     before = remaining.withColumn("code", code("booking_code")).withColumn("seq", F.col("seq") - F.lit(_BEFORE_ALL))
-    requests = booking_requests(t.with_tables(booking=refused.select(*SCHEMAS["booking"].fieldNames())))
-    return admit_booking_rows(t, stored=before, requests=requests).verdicts, remaining
+    requests = t.with_tables(booking=refused.select(*SCHEMAS["booking"].fieldNames()))
+    return admit_booking_rows(requests, stored=before).verdicts, remaining
 
 
 # -------------------------------------------------------------- rebooking

@@ -130,3 +130,13 @@ def test_parking_inside_another_stay_is_taken(spark):
     stays = A.stays_of(A.admit_booking_rows(t).accepted())
     got = {r.seq: r.reason for r in A.admit_parking_rows(t["parking"], stays).verdicts.collect()}
     assert got == {70: None, 71: "spot_taken", 72: "null_rate"}
+
+
+def test_a_code_used_for_two_rooms_ties_only_the_stays_that_overlap(spark):
+    """Invented stays: code A is used in rooms 1 and 2; B overlaps one of these stays, C and D overlap none."""
+    day = lambda n: dt.date(2024, 5, n)
+    stays = [(0, "A", 1, 1, 4), (1, "B", 1, 3, 6), (2, "C", 1, 10, 12), (3, "A", 2, 20, 22), (4, "D", 3, 1, 9)]
+    rows = spark.createDataFrame([(s, False, c, 7, r, day(a), day(b)) for s, c, r, a, b in stays],
+                                 "seq long, stored boolean, code string, hotel_id long, room_no int, check_in date, check_out date")
+    tied = A._tied(rows, ["hotel_id", "room_no"], ["code"], ["check_in", "check_out"], lambda r: r).collect()
+    assert sorted(r.seq for r in tied) == [0, 1, 3] and len({r.group for r in tied}) == 1
