@@ -45,17 +45,27 @@ def priced_stays(t: Tables, columns: list[str] | None = None) -> DataFrame:
     booking columns are carried (the key, dates and room are always kept), so
     the scan and the per-code reduction read no more than the caller needs.
     """
-    rooms = t["room"].select("hotel_id", "room_no", "beds", "nightly_rate")
     booking = t["booking"]
     if columns is not None:
         needed = ["seq", "booking_code", "hotel_id", "room_no", "check_in", "check_out"]
         booking = booking.select(*needed, *[c for c in columns if c not in needed])
-    return (
-        first_requests(booking)
-        .where(F.col("check_out") > F.col("check_in"))
-        .join(rooms, ["hotel_id", "room_no"], "inner")
-        .withColumn("nights", F.datediff("check_out", "check_in"))
-    )
+    return in_rooms(first_requests(booking).where(F.col("check_out") > F.col("check_in")), t)
+
+
+def in_rooms(stays: DataFrame, t: Tables) -> DataFrame:
+    """Stays in known rooms, with `beds` and `nightly_rate` of the room and `nights`."""
+    rooms = t["room"].select("hotel_id", "room_no", "beds", "nightly_rate")
+    return stays.join(rooms, ["hotel_id", "room_no"], "inner").withColumn("nights", F.datediff("check_out", "check_in"))
+
+
+def accepted_stays(t: Tables) -> DataFrame:
+    """Accepted bookings with `code` and `offer_percent`, to be priced as they are: their codes differ and they are dated forwards.
+
+    Only codes and guest ids are sorted by guest, not whole stays.
+    """
+    stays = t["booking"].withColumn("code", code("booking_code"))
+    offers = stays.select("code", code("guest_id").alias("gid")).join(guest_offers(t), "gid").select("code", "offer_percent")
+    return stays.join(offers, "code", "left")
 
 
 def guest_offers(t: Tables) -> DataFrame:
@@ -77,11 +87,11 @@ def promotions(t: Tables) -> DataFrame:
 
 
 def with_discounts(stays: DataFrame, t: Tables) -> DataFrame:
-    """Adds promo_percent, offer_percent and applied_percent (larger, 0 when none)."""
+    """Adds promo_percent, offer_percent (unless it is there) and applied_percent (larger, 0 when none)."""
+    if "offer_percent" not in stays.columns:
+        stays = stays.withColumn("gid", code("guest_id")).join(guest_offers(t), "gid", "left")
     return (
-        stays.withColumn("gid", code("guest_id"))
-        .join(guest_offers(t), "gid", "left")
-        .join(promotions(t), "promo_date", "left")
+        stays.join(promotions(t), "promo_date", "left")
         .withColumn(
             "applied_percent",
             F.coalesce(F.greatest("promo_percent", "offer_percent"), F.lit(0)).cast("int"),
@@ -147,17 +157,13 @@ def parking_charge_column():
     return money(F.coalesce(F.col("rate_sum") * F.col("nights"), F.lit(0)))
 
 
-def booking_totals(t: Tables, rounding: str = "exact") -> DataFrame:
+def booking_totals(t: Tables, rounding: str = "exact", stays: DataFrame | None = None) -> DataFrame:
     """Amount due per priced stay, with the three charges and their total."""
-    stays = first_requests(t["booking"]).where(F.col("check_out") > F.col("check_in"))
+    if stays is None:
+        stays = first_requests(t["booking"]).where(F.col("check_out") > F.col("check_in"))
     # Code-keyed joins first: they share the partitioning of the per-code reduction.
     stays = with_extras(stays, t["parking"], t["dining"])
-    rooms = t["room"].select("hotel_id", "room_no", "beds", "nightly_rate")
-    stays = (
-        stays.join(rooms, ["hotel_id", "room_no"], "inner")
-        .withColumn("nights", F.datediff("check_out", "check_in"))
-        .withColumn("parking_charge", parking_charge_column())
-    )
+    stays = in_rooms(stays, t).withColumn("parking_charge", parking_charge_column())
     priced = room_charges(t, rounding, stays=stays)
     return priced.withColumn(
         "total", money(F.col("room_charge") + F.col("parking_charge") + F.col("dining_charge"))

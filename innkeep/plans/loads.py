@@ -20,7 +20,7 @@ from innkeep.functions.money import money
 from innkeep.functions.text import code
 from innkeep.operators.rows import materialise, once_per_seq
 from innkeep.plans.admission import AdmissionRun, admit_booking_rows
-from innkeep.plans.billing import booking_total_columns, booking_totals, first_requests
+from innkeep.plans.billing import accepted_stays, booking_total_columns, booking_totals, first_requests
 from innkeep.plans.payroll import PAID_HOURS
 from innkeep.schema import MONEY
 from innkeep.sources.snapshots import SnapshotStore
@@ -34,7 +34,7 @@ def bill_accepted(run: AdmissionRun) -> DataFrame:
     accepted = run.t.with_tables(
         booking=run.accepted("booking"), parking=run.accepted("parking"), dining=run.accepted("dining")
     )
-    return booking_total_columns(booking_totals(accepted)).select(
+    return booking_total_columns(booking_totals(accepted, stays=accepted_stays(accepted))).select(
         "seq", "booking_code", "hotel_id", "room_no", "check_in", "check_out", "guests", "guest_id", "total"
     )
 
