@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import money
 from innkeep.functions.text import code
+from innkeep.operators.rows import materialise
 from innkeep.plans.admission import AdmissionRun
-from innkeep.plans.billing import booking_totals, room_charges
+from innkeep.plans.billing import accepted_stays, booking_totals, in_rooms, room_charges
 from innkeep.plans.changes import ChangeRun
 from innkeep.schema import MONEY
 from innkeep.sources.snapshots import SnapshotStore
@@ -33,7 +34,9 @@ def invoice_lines(t: Tables) -> DataFrame:
 
     `t` holds accepted rows only.  The amounts of a stay add up to its total.
     """
-    stays = room_charges(t).withColumns({"stay_seq": F.col("seq"), "stay_code": F.col("booking_code")})
+    stays = room_charges(t, stays=in_rooms(accepted_stays(t), t)).withColumns({"stay_seq": F.col("seq"), "stay_code": F.col("booking_code")})
+    # Every kind of line reads the stays, so they are priced once.
+    stays = materialise(stays.select("code", "seq", "stay_seq", "stay_code", "nights", "nightly_rate", "applied_percent", "room_charge"))
     full_price = F.col("nightly_rate").cast(MONEY) * F.col("nights")
     of_stay = stays.select("code", "stay_seq", "stay_code", "nights")
     parking = t["parking"].select(code("booking_code").alias("code"), "seq", "daily_rate").join(of_stay, "code")
