@@ -56,13 +56,14 @@ def changed_bills(run: ChangeRun) -> DataFrame:
     The new total has the new dates and room, the same discount percent, and the same parking and dining rows.
     """
     accepted = accepted_tables(run.admission)
-    new = booking_totals(accepted.with_tables(booking=run.bookings())).select("seq", F.col("total").alias("new_total"))
-    billed = run.bookings().join(new, "seq").withColumn("total", F.col("new_total"))
+    changed = accepted.with_tables(booking=run.bookings())
+    billed = booking_totals(changed, stays=accepted_stays(changed))
     billed = run.store.write(billed.select(*run.t["booking"].columns), "booking")
     moved = run.booking_changes().where("accepted").select(code("booking_code").alias("code")).distinct()
     # Only the stays that moved are priced a second time.
     before = {f: accepted[f].join(moved, code("booking_code") == moved["code"], "left_semi") for f in ("booking", "parking", "dining")}
-    old = booking_totals(accepted.with_tables(**before)).select("seq", F.col("total").alias("old_total"))
+    before = accepted.with_tables(**before)
+    old = booking_totals(before, stays=accepted_stays(before)).select("seq", F.col("total").alias("old_total"))
     return billed.join(old, "seq").select(
         "seq", "booking_code", "old_total", F.col("total").alias("new_total"), money(F.col("total") - F.col("old_total")).alias("difference")
     )
