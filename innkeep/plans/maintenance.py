@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import code
+from innkeep.operators.rows import materialise
 from innkeep.plans.integrity import row_key
 from innkeep.schema import CODE_COLUMNS
 from innkeep.sources.snapshots import SnapshotStore
@@ -67,6 +68,7 @@ def cascade_keys(t: Tables, mappings: Mapping[str, DataFrame], cells: Iterable[C
     of each table and returns one row per changed cell.  Feeds keep redelivered copies; the
     report names each request once.
     """
+    mappings = {key: materialise(mapping) for key, mapping in mappings.items()}
     changes, of_table = [], {}
     for cell in cells:
         of_table.setdefault(cell.table, []).append(cell)
@@ -74,6 +76,7 @@ def cascade_keys(t: Tables, mappings: Mapping[str, DataFrame], cells: Iterable[C
         df = t[table]
         for cell in found:
             df = _mapped(df, mappings[cell.key], cell)
+        df = materialise(df)  # the table and the report of each column are taken from it
         new = {cell.column: F.col(f"_new_{cell.column}") for cell in found}
         for column, value in new.items():
             report = df.where(value.isNotNull()).select(

@@ -111,3 +111,11 @@ def test_a_table_of_another_shape_is_refused(spark, tmp_path):
     spark.createDataFrame([("a", 1)], "offer_code string, percent int").write.parquet(str(tmp_path / "discount.parquet"))
     with pytest.raises(SchemaMismatch):
         load(spark, str(tmp_path))["discount"]
+
+
+def test_key_changes_are_looked_up_once(spark, data_root, tmp_path):
+    t = load(spark, os.path.join(data_root, "sf0.001"))
+    report = M.cascade_employee_ids(t, M.prefix_swap_mapping(t["employee"]), SnapshotStore(spark, root=str(tmp_path)))
+    assert not report.isEmpty()
+    # The report is taken from rows in which the new keys stand already.
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
