@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +16,25 @@ def held_out(doc_id: str = "doc_id"):
     return F.pmod(F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
 
 
+def returns_memory(fit: Callable) -> Callable:
+    """Hands freed memory back to the system when `fit` ends.
+
+    The C library would keep it, next to the JVM's, for as long as the session lasts.
+    """
+
+    @functools.wraps(fit)
+    def run(*args, **kwargs):
+        try:
+            return fit(*args, **kwargs)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, other C libraries may not
+            if trim:
+                trim(0)
+
+    return run
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int]) -> list[tuple[str, int, float]]:
     """(text, label, weight) of at most `most[value]` documents for each label value.
 

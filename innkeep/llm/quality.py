@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.labelled import labelled_sample, text_parts
+from innkeep.llm.labelled import labelled_sample, returns_memory, text_parts
 from innkeep.llm.words import PerWord, Words, by_slice, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
@@ -93,6 +93,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
+@returns_memory
 def fit_quality(docs: DataFrame, ratings: DataFrame, grades: int, rows_per_grade: int = ROWS_PER_GRADE) -> dict:
     """Fits on `ratings` (doc_id, grade from 0 to `grades` - 1), at most `rows_per_grade` documents of each grade.
 

@@ -27,7 +27,7 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.labelled import labelled_sample, text_parts
+from innkeep.llm.labelled import labelled_sample, returns_memory, text_parts
 from innkeep.llm.words import PerWord, Words, by_slice, kept_by_worker, split_words
 from innkeep.operators.admission import ship_package
 
@@ -147,6 +147,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
+@returns_memory
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, ordinary_rows: int = ORDINARY_ROWS) -> dict:
     """Dictionaries and calibration from at most `toxic_rows` + `ordinary_rows` labelled documents.
 

@@ -1,5 +1,6 @@
 """Text operators on small invented rows, against plain versions of the same rule."""
 
+import ctypes
 import gzip
 import io
 import os
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from innkeep.llm import main_text, mixing, near_duplicates, packing, quality, simhash, toxicity, url_filter, vector_links, warc
+from innkeep.llm import labelled, main_text, mixing, near_duplicates, packing, quality, simhash, toxicity, url_filter, vector_links, warc
 from innkeep.llm.queries import tokenizer_definition
 from innkeep.llm.words import split_words
 
@@ -403,3 +404,18 @@ def test_scores_do_not_depend_on_how_a_batch_is_cut(monkeypatch):
     monkeypatch.setattr(words.slices, "__defaults__", ("text", 100))
     assert words.by_slice(texts, lambda part: np.array(part.to_pylist(), dtype=object)).tolist() == whole.tolist() == texts.to_pylist()
     assert len(words.by_slice(pa.array([], pa.string()), len)) == 0
+
+
+@pytest.mark.skipif(not hasattr(ctypes.CDLL(None), "malloc_trim"), reason="the C library has no way to return memory")
+def test_fitting_leaves_no_freed_memory_behind():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    @labelled.returns_memory
+    def fit():
+        return [bytes(2000) for _ in range(100_000)][::1000]  # what stays keeps the C library from shrinking its heap
+
+    before = resident()
+    kept = fit()
+    assert len(kept) == 100 and resident() - before < 50
