@@ -42,6 +42,14 @@ def test_append_equals_whole_admission_and_rerun_adds_nothing(spark, base, tmp_p
     assert _rows(again, loads.STORE_COLUMNS) == _rows(merged, loads.STORE_COLUMNS)
 
 
+def test_append_writes_judged_requests_only_to_the_store(spark, base, tmp_path, monkeypatch):
+    written = []
+    keep = A.materialise
+    monkeypatch.setattr(A, "materialise", lambda df: written.append(df.columns) or keep(df))
+    loads.append_admitted_rows(load(spark, base), SnapshotStore(spark, root=str(tmp_path)), _seqs(base, 0.5))
+    assert written and not [columns for columns in written if "accepted" in columns]
+
+
 @pytest.mark.parametrize("q", [0.0, 0.3, 0.8])
 def test_incremental_balances_equal_full_totals(spark, base, tmp_path, q):
     t = load(spark, base)
