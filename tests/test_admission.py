@@ -140,3 +140,17 @@ def test_a_code_used_for_two_rooms_ties_only_the_stays_that_overlap(spark):
                                  "seq long, stored boolean, code string, hotel_id long, room_no int, check_in date, check_out date")
     tied = A._tied(rows, ["hotel_id", "room_no"], ["code"], ["check_in", "check_out"], lambda r: r).collect()
     assert sorted(r.seq for r in tied) == [0, 1, 3] and len({r.group for r in tied}) == 1
+
+
+def test_a_long_stored_stay_is_moved_once(spark, monkeypatch):
+    """Invented stays: a stored one of 20 weeks, one in another month, and a request inside the first."""
+    day = lambda month, n: dt.date(2024, month, n)
+    schema = "seq long, code string, hotel_id long, room_no int, check_in date, check_out date"
+    stored = spark.createDataFrame([(1, "A", 7, 1, day(1, 1), day(5, 20)), (2, "B", 7, 1, day(9, 1), day(9, 3))], schema)
+    asked = spark.createDataFrame([(3, "C", 7, 1, day(3, 4), day(3, 6))], schema)
+    plans = []
+    keep = A.materialise
+    monkeypatch.setattr(A, "materialise", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    near = A.stored_in_reach(stored, asked, A.BOOKING_STATE, [["code"]], ["hotel_id", "room_no"], "check_in", "check_out")
+    assert [r.seq for r in near.collect()] == [1]
+    assert plans[0].count("Generate explode") == 1  # the weeks of the requests, not those of the stored stays
