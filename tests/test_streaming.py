@@ -69,6 +69,19 @@ def test_booking_admission_survives_a_restart(spark, small, tmp_path):
     assert _rows(got, cols) == _rows(expected, cols)
 
 
+def test_copies_in_a_micro_batch_are_dropped_where_they_are_judged(spark, small, tmp_path, monkeypatch):
+    plans = []
+    keep = streamed_admission.materialise
+    monkeypatch.setattr(
+        streamed_admission, "materialise", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df)
+    )
+    got = streamed_admission.stream_booking_admission_job(spark, small, root=str(tmp_path / "s"))
+    assert plans and not any("Aggregate" in plan for plan in plans)
+    seqs = [r.seq for r in got.collect()]
+    feed = pq.read_table(os.path.join(small, "booking.parquet")).column("seq").to_pylist()
+    assert sorted(seqs) == sorted(set(feed)) and len(feed) > len(seqs)
+
+
 def test_shift_admission_equals_batch(spark, small, tmp_path):
     source = str(tmp_path / "src")
     _split_feeds(small, source, 3)
