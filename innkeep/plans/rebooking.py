@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import code
-from innkeep.operators.rows import materialise, once_per_seq
+from innkeep.operators.rows import materialise
 from innkeep.plans.admission import AdmissionRun, admit_booking_rows
 from innkeep.schema import SCHEMAS
 from innkeep.sources.snapshots import SnapshotStore
@@ -161,6 +161,9 @@ def regrant_after_cancellation_job(spark: SparkSession, base: str, store: Snapsh
 
 
 def rebooking_after_rejection_job(spark: SparkSession, base: str, store: SnapshotStore | None = None) -> DataFrame:
-    t, run = _admitted(spark, base, store)
-    requests = once_per_seq(t["booking"], ["seq", "guest_id", "requested_at"])
-    return rebooking_by_reason(requests.join(run.verdicts("booking"), "seq"))
+    _, run = _admitted(spark, base, store)
+    # The written tables hold each request once with its outcome, so the feed need not be joined with the verdicts.
+    columns = ["guest_id", "requested_at", "accepted", "reason"]
+    accepted = run.accepted("booking").withColumns({"accepted": F.lit(True), "reason": F.lit(None).cast("string")})
+    refused = run.store.read("booking_rejected").withColumn("accepted", F.lit(False))
+    return rebooking_by_reason(accepted.select(*columns).unionByName(refused.select(*columns)))

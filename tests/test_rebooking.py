@@ -96,6 +96,11 @@ def test_rebooking_counts_guests_who_come_back(spark, folder, judged, store):
     assert {r.reason: tuple(r)[1:] for r in R.rebooking_after_rejection_job(spark, folder, store).collect()} == expected
 
 
+def test_rebooking_reads_the_judged_requests_only(spark, folder, store):
+    files = R.rebooking_after_rejection_job(spark, folder, store).inputFiles()
+    assert files and all(store.run_id in f for f in files)
+
+
 def test_outcomes_per_month(spark, folder, frame, judged, store):
     outcomes, expected = _outcomes(frame), defaultdict(Counter)
     for a in judged[2]:
