@@ -154,3 +154,12 @@ def test_a_long_stored_stay_is_moved_once(spark, monkeypatch):
     near = A.stored_in_reach(stored, asked, A.BOOKING_STATE, [["code"]], ["hotel_id", "room_no"], "check_in", "check_out")
     assert [r.seq for r in near.collect()] == [1]
     assert plans[0].count("Generate explode") == 1  # the weeks of the requests, not those of the stored stays
+
+
+def test_requests_are_sorted_once_and_copies_count_once(spark):
+    """Invented bookings: K1 is delivered three times, K2 clashes with it."""
+    k1, k2 = (1, "K1", 402, D(2024, 9, 1), D(2024, 9, 3), 2, None), (2, "K2", 402, D(2024, 9, 3), D(2024, 9, 5), 2, None)
+    judged = A.admit_booking_rows(_tables(spark, [k1, k2, k1, k2, k1])).judged
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
+    assert sorted((r.seq, r.reason) for r in judged.collect()) == [(1, None), (2, "room_taken")]
